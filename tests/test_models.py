@@ -101,3 +101,41 @@ def test_top_k_and_grid_and_comparison(spark, sf001):
     assert comp["item_cf"]["coverage"] == 1.0
     assert comp["item_cf"]["rmse"] == pytest.approx(item_cf.prediction_rmse(spark, sf001).first()["rmse"])
     assert comp["als"]["predicted"] <= comp["als"]["test_rows"]
+
+
+def test_co_raters_matches_sql(spark, data_root):
+    from quarry.plans import similarity
+
+    for folder in ("sf0.01", "odd"):
+        d = os.path.join(data_root, folder)
+        got = [tuple(r) for r in similarity.business_co_raters(spark, d).collect()]
+        assert normalise(got) == normalise(duck(d, similarity.BUSINESS_CO_RATERS_SQL))
+
+
+def test_similar_pairs_are_exact_and_recall_high(spark, data_root):
+    from quarry.plans import similarity
+
+    for folder in ("sf0.01", "sf0.1"):
+        train, _ = ratings.load_train_test(spark, os.path.join(data_root, folder))
+        truth = {(r[0], r[1]): r[2] for r in similarity.exact_jaccard_pairs(train, 0.5).collect()}
+        got = {(r[0], r[1]): r[2] for r in similarity.similar_pairs(train, 0.5).collect()}
+        for pair, j in got.items():
+            assert pair in truth and j == pytest.approx(truth[pair])
+        strong = [p for p, j in truth.items() if j >= 0.6]
+        if strong:
+            assert sum(p in got for p in strong) >= 0.9 * len(strong)
+
+
+def test_similar_pairs_on_made_up_raters(spark):
+    # Made-up rater sets: b1 and b2 share 5 of 6 raters, b3 is disjoint.
+    rows = [(f"u{i}", "b1", 4.0) for i in range(6)] + [(f"u{i}", "b2", 3.0) for i in range(1, 7)]
+    rows += [(f"v{i}", "b3", 5.0) for i in range(8)]
+    train = spark.createDataFrame(rows, "user_id string, business_id string, stars double")
+    got = [tuple(r) for r in similarity_pairs(train)]
+    assert got == [("b1", "b2", pytest.approx(5 / 7))]
+
+
+def similarity_pairs(train):
+    from quarry.plans import similarity
+
+    return similarity.similar_pairs(train, 0.5).collect()
