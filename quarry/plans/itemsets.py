@@ -26,9 +26,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.functions.text import whitespace_tokens
+from quarry.plans.reviews import current_reviews
 from quarry.session import cut_lineage, scratch_path
 from quarry.sources.sinks import write_itemset_report
-from quarry.sources.tables import read_review_words
+from quarry.sources.tables import read_review_words, read_reviews
 
 
 def basket_lines(words: DataFrame, basket: str = "basket_id", word: str = "word") -> DataFrame:
@@ -423,6 +425,21 @@ def approx_top_words(spark: SparkSession, data_dir: str, k: int = 100) -> DataFr
     return approx_top_items(_lines(spark, data_dir), k)
 
 
+def review_token_lines(reviews: DataFrame) -> DataFrame:
+    """Basket lines from review texts: each current review with text is a basket of its distinct
+    white-space-separated tokens (case and punctuation kept)."""
+    cur = current_reviews(reviews.select("review_id", "text", "loaded_at")).filter(F.col("text").isNotNull())
+    return cur.select(F.col("review_id").alias("basket_id"), F.explode(whitespace_tokens("text")).alias("item")).distinct()
+
+
+def review_text_itemsets(
+    spark: SparkSession, data_dir: str, support: int | None = None, max_size: int = 3
+) -> DataFrame:
+    """Frequent token sets of current review texts, up to ``max_size`` tokens."""
+    lines = cut_lineage(review_token_lines(read_reviews(spark, data_dir, ("review_id", "text", "loaded_at"))))
+    return frequent_itemsets(lines, _support(lines, support), max_size)
+
+
 # --- reference SQL (DuckDB) ----------------------------------------------------------------------
 
 _LINES_SQL = """
@@ -502,3 +519,23 @@ SELECT a.item AS word_a, b.item AS word_b, count(*) AS baskets
 FROM lines a JOIN lines b ON a.basket_id = b.basket_id AND a.item < b.item
 GROUP BY a.item, b.item HAVING count(*) >= 2
 """
+
+
+def review_text_itemsets_sql(depth: int = 3) -> str:
+    """Frequent token sets of current review texts by ordered self-joins, up to ``depth``."""
+    lines = r"""
+WITH current AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY review_id ORDER BY loaded_at DESC) AS rn FROM reviews)
+  WHERE rn = 1 AND text IS NOT NULL
+),
+lines AS (
+  SELECT DISTINCT basket_id, item FROM (
+    SELECT review_id AS basket_id, unnest(regexp_split_to_array(text, '\s+')) AS item FROM current
+  ) WHERE item <> ''
+),
+params AS (SELECT CAST((count(DISTINCT basket_id) + 9) // 10 AS BIGINT) AS s FROM lines)
+"""
+    return frequent_itemsets_sql(depth).replace(_LINES_SQL, lines, 1)
+
+
+REVIEW_TEXT_ITEMSETS_SQL = review_text_itemsets_sql()

@@ -146,3 +146,11 @@ def test_report_and_basket_file_round_trip(spark, tmp_path):
     I.write_itemset_report(sets, str(out))
     text = "".join(p.read_text() for p in sorted(out.glob("part-*")))
     assert text == "(a), (b)\n\n(a, b)\n"
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_review_text_itemsets_match_sql(spark, data_root, folder):
+    d = os.path.join(data_root, folder)
+    got = [tuple(r) for r in I.review_text_itemsets(spark, d).collect()]
+    assert normalise(got) == normalise(duck(d, I.REVIEW_TEXT_ITEMSETS_SQL))
+    assert got
