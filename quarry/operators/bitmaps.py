@@ -1,0 +1,70 @@
+"""Posting bitmaps: the baskets containing an item (or an itemset) as blocks of bits.
+
+Baskets get dense codes (per group, when groups are given); code ``c`` lives in block
+``c div BLOCK`` at bit ``c mod BLOCK``.  A posting list becomes one ``array<bigint>`` of
+``BLOCK / 64`` words per block in which the item occurs, so the baskets shared by several items
+are the bitwise AND of their blocks and a support count is a population count.  Everything is
+built from Spark SQL expressions (``bit_or``, ``zip_with``, ``bit_count``), partitioned by
+``(group, block)``; a posting list is never collected into one value.
+
+For frequent sets (a few percent of all baskets or more) this is far more compact than one
+row per (set, basket): one bit instead of a row per occurrence.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from quarry.operators.ids import dense_rank_ids
+
+BLOCK = 8192
+WORDS = BLOCK // 64
+
+
+def encode_baskets(lines: DataFrame, group: Sequence[str] = (), basket: str = "basket_id") -> DataFrame:
+    """``*group, item, block, pos``: every line with the dense position of its basket.
+
+    Codes are dense from 0 within each group, so a group's baskets fill its own blocks.
+    """
+    g = list(group)
+    keys = [*g, basket]
+    codes = dense_rank_ids(lines.select(*keys).distinct(), keys, "code")
+    if g:
+        offsets = codes.groupBy(*g).agg(F.min("code").alias("__off"))
+        codes = codes.join(F.broadcast(offsets), g).select(*keys, (F.col("code") - F.col("__off")).alias("code"))
+    return lines.join(codes, keys).select(
+        *g,
+        "item",
+        F.floor(F.col("code") / BLOCK).cast("int").alias("block"),
+        F.pmod(F.col("code"), F.lit(BLOCK)).cast("int").alias("pos"),
+    )
+
+
+def item_bitmaps(coded: DataFrame, group: Sequence[str] = ()) -> DataFrame:
+    """``*group, item, block, bits``: one bitmap block per item and block it occurs in."""
+    g = list(group)
+    words = coded.groupBy(*g, "item", "block", F.floor(F.col("pos") / 64).cast("int").alias("w")).agg(
+        F.bit_or(F.expr("shiftleft(CAST(1 AS BIGINT), CAST(pmod(pos, 64) AS INT))")).alias("v")
+    )
+    per = words.groupBy(*g, "item", "block").agg(F.map_from_entries(F.collect_list(F.struct("w", "v"))).alias("m"))
+    dense = F.transform(F.sequence(F.lit(0), F.lit(WORDS - 1)), lambda i: F.coalesce(F.try_element_at("m", i), F.lit(0).cast("long")))
+    return per.select(*g, "item", "block", dense.alias("bits"))
+
+
+def bits_and(a: Column | str, b: Column | str) -> Column:
+    """Word-wise AND of two bitmap blocks."""
+    return F.zip_with(a, b, lambda x, y: x.bitwiseAND(y))
+
+
+def bits_count(bits: Column | str) -> Column:
+    """Number of set bits in a bitmap block."""
+    return F.aggregate(F.transform(bits, lambda x: F.bit_count(x)), F.lit(0).cast("long"), lambda acc, x: acc + x)
+
+
+def bits_and_all(blocks: Column | str) -> Column:
+    """AND of a non-empty array of bitmap blocks."""
+    arr = F.col(blocks) if isinstance(blocks, str) else blocks
+    return F.aggregate(F.slice(arr, 2, 1 << 20), F.element_at(arr, 1), lambda acc, x: bits_and(acc, x))

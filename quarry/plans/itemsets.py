@@ -9,9 +9,10 @@ Mining is level-wise (Apriori) and fully distributed:
 
 * size-k candidates come from a self-join of the frequent (k-1)-sets on their first k-2 words,
   then every (k-1)-subset is checked against the frequent sets by a join;
-* support is counted by joining each candidate to the baskets holding its rarest word and
-  then checking its other words with a second join on ``(basket_id, word)``; no basket is
-  collected into one value and no posting list is materialised;
+* support is counted on posting bitmaps: baskets get dense codes, each frequent word's
+  baskets become blocks of bits, and a candidate's support is the population count of the
+  AND of its prefix set's bitmap and its last word's bitmap (see ``quarry.operators.bitmaps``);
+  no basket or posting list is collected into one value;
 * every level is checkpointed so the plan does not grow with the number of levels.
 
 All steps can run per group (``group`` columns) as well, which is how the two-pass SON
@@ -27,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.text import whitespace_tokens
+from quarry.operators.bitmaps import bits_and, bits_and_all, bits_count, encode_baskets, item_bitmaps
 from quarry.plans.reviews import current_reviews
 from quarry.session import cut_lineage, scratch_path
 from quarry.sources.sinks import write_itemset_report
@@ -110,8 +112,8 @@ def candidate_itemsets(frequent: DataFrame, k: int, group: Sequence[str] = ()) -
     return matched.groupBy(*g, "items").agg(F.count(F.lit(1)).alias("__n")).filter(F.col("__n") == k).select(*g, "items")
 
 
-def itemset_support(lines: DataFrame, candidates: DataFrame, group: Sequence[str] = ()) -> DataFrame:
-    """Exact support of every candidate (0 included): ``*group, items, support``.
+def itemset_support_joined(lines: DataFrame, candidates: DataFrame, group: Sequence[str] = ()) -> DataFrame:
+    """Exact support of every candidate by joins on basket lines (no bitmaps).
 
     Each candidate is joined to the baskets containing its rarest word, and its remaining words
     are then checked by a join on ``(basket_id, item)``.  The rarest word keeps the first join
@@ -141,6 +143,33 @@ def itemset_support(lines: DataFrame, candidates: DataFrame, group: Sequence[str
     )
 
 
+def _support_from_bitmaps(bitmaps: DataFrame, candidates: DataFrame, g: list[str]) -> DataFrame:
+    exploded = candidates.select(*g, "items", F.explode("items").alias("item"))
+    per_block = (
+        exploded.join(bitmaps, [*g, "item"])
+        .groupBy(*g, "items", "block")
+        .agg(F.collect_list("bits").alias("parts"), F.count(F.lit(1)).alias("__n"))
+    )
+    full = per_block.filter(F.col("__n") == F.size("items")).select(*g, "items", bits_count(bits_and_all("parts")).alias("__c"))
+    sums = full.groupBy(*g, "items").agg(F.sum("__c").alias("support"))
+    return candidates.select(*g, "items").join(sums, [*g, "items"], "left").select(
+        *g, "items", F.coalesce("support", F.lit(0)).cast("bigint").alias("support")
+    )
+
+
+def itemset_support(lines: DataFrame, candidates: DataFrame, group: Sequence[str] = ()) -> DataFrame:
+    """Exact support of every candidate (0 included): ``*group, items, support``.
+
+    The posting bitmaps of the candidates' words are ANDed block by block and counted; only
+    blocks where every word occurs are combined.
+    """
+    g = _g(group)
+    coded = encode_baskets(lines.select(*g, "basket_id", "item"), g)
+    needed = candidates.select(*g, F.explode("items").alias("item")).distinct()
+    bitmaps = cut_lineage(item_bitmaps(coded.join(needed, [*g, "item"], "left_semi"), g))
+    return _support_from_bitmaps(bitmaps, candidates, g)
+
+
 def mine_levels(
     lines: DataFrame,
     support: int,
@@ -152,23 +181,47 @@ def mine_levels(
 
     Returns ``*group, items, size, support``.  With ``group``/``threshold`` every group is
     mined independently at its own threshold (a column of ``lines``).
+
+    Level 1 counts lines per word and builds the posting bitmaps of the frequent words.  A
+    size-k candidate is a frequent (k-1)-set plus one word, so its bitmap is the AND of the
+    prefix set's bitmap (kept from the level before) and the word's bitmap, and its support
+    is the population count.  Bitmaps of the frequent sets are kept for the next level.
     """
     g = _g(group)
-    keyed = lines.select(*g, *([threshold] if threshold else []), "basket_id", "item")
-    keyed = cut_lineage(keyed)
-    level = cut_lineage(frequent_items(keyed, support, g, threshold))
-    limits = keyed.select(*g, threshold).distinct() if threshold else None
+    base = lines.select(*g, "basket_id", "item")
+    limits = cut_lineage(lines.select(*g, threshold).distinct()) if threshold else None
+
+    def frequent(df: DataFrame) -> DataFrame:
+        if threshold:
+            return df.join(F.broadcast(limits), g).filter(F.col("support") >= F.col(threshold)).drop(threshold)
+        return df.filter(F.col("support") >= F.lit(support))
+
+    coded = cut_lineage(encode_baskets(base, g))
+    counts = coded.groupBy(*g, "item").agg(F.count(F.lit(1)).alias("support"))
+    level = cut_lineage(frequent(counts).select(*g, F.array("item").alias("items"), F.lit(1).alias("size"), "support"))
+    words = level.select(*g, F.col("items")[0].alias("item"))
+    item_bm = cut_lineage(item_bitmaps(coded.join(words, [*g, "item"], "left_semi"), g))
+    prefix_bm = item_bm.select(*g, F.array("item").alias("items"), "block", "bits")
     levels = [level]
     k = 1
     while (max_size is None or k < max_size) and not level.isEmpty():
         k += 1
-        cands = candidate_itemsets(level.select(*g, "items"), k, g)
-        counted = itemset_support(keyed.select(*g, "basket_id", "item"), cands, g)
-        if threshold:
-            counted = counted.join(limits, g).filter(F.col("support") >= F.col(threshold)).drop(threshold)
-        else:
-            counted = counted.filter(F.col("support") >= F.lit(support))
-        level = cut_lineage(counted.select(*g, "items", F.lit(k).alias("size"), "support"))
+        cands = candidate_itemsets(level.select(*g, "items"), k, g).select(
+            *g, "items", F.slice("items", 1, k - 1).alias("prefix"), F.element_at("items", -1).alias("item")
+        )
+        pb = prefix_bm.select(*g, F.col("items").alias("prefix"), "block", F.col("bits").alias("pb"))
+        ib = item_bm.select(*g, "item", "block", F.col("bits").alias("ib"))
+        anded = (
+            cands.join(pb, [*g, "prefix"])
+            .join(ib, [*g, "item", "block"])
+            .select(*g, "items", "block", bits_and("pb", "ib").alias("bits"))
+            .withColumn("__c", bits_count("bits"))
+            .filter(F.col("__c") > 0)
+        )
+        anded = cut_lineage(anded)
+        counted = anded.groupBy(*g, "items").agg(F.sum("__c").alias("support"))
+        level = cut_lineage(frequent(counted).select(*g, "items", F.lit(k).alias("size"), "support"))
+        prefix_bm = cut_lineage(anded.join(level.select(*g, "items"), [*g, "items"], "left_semi").select(*g, "items", "block", "bits"))
         levels.append(level)
     out = levels[0]
     for lv in levels[1:]:
