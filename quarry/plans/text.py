@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from quarry.functions.text import space_tokens
 from quarry.operators.relational import hash_rank_key
 from quarry.plans.reviews import current_reviews
-from quarry.session import cut_lineage, scratch_path
+from quarry.session import bucketed_table, cut_lineage, drop_table, scratch_path
 from quarry.sources.sinks import write_cluster_report
 from quarry.sources.tables import read_reviews
 
@@ -130,13 +130,20 @@ def _centre_side(centres: DataFrame) -> DataFrame:
     return F.broadcast(centres) if rows <= BROADCAST_CENTRE_ROWS else centres
 
 
-def centroid_distances(vectors: DataFrame, centres: DataFrame, k: int) -> DataFrame:
+def doc_norms(vectors: DataFrame) -> DataFrame:
+    """``doc_id, dn``: the squared norm of every document vector."""
+    return vectors.groupBy("doc_id").agg(F.sum(F.col("weight") * F.col("weight")).alias("dn"))
+
+
+def centroid_distances(vectors: DataFrame, centres: DataFrame, k: int, norms: DataFrame | None = None) -> DataFrame:
     """``doc_id, cluster_id, sq_distance`` for every document and every cluster 0..k-1.
 
     The centre table is broadcast when its row count is below ``BROADCAST_CENTRE_ROWS``,
     otherwise joined by a shuffle on the term (hot terms are split by adaptive skew handling).
+    ``norms`` may pass the precomputed ``doc_norms(vectors)``; when both are hash-partitioned
+    by ``doc_id`` the per-document sums need no shuffle of the vectors.
     """
-    doc_norm = vectors.groupBy("doc_id").agg(F.sum(F.col("weight") * F.col("weight")).alias("dn"))
+    doc_norm = doc_norms(vectors) if norms is None else norms
     cen_norm = centres.groupBy("cluster_id").agg(F.sum(F.col("weight") * F.col("weight")).alias("cn"))
     c = _centre_side(centres.select("cluster_id", "term", F.col("weight").alias("cw")))
     shared = (
@@ -195,14 +202,20 @@ def lloyd(
     Returns ``(assignment, centres_used_last, first_assignment)``; the assignment rows are
     ``doc_id, cluster_id, sq_distance``.
     """
-    vectors = cut_lineage(vectors.filter(F.col("weight") != F.lit(0.0)))
+    # The vectors are written once bucketed by document: every pass then sums per document and
+    # joins the assignment back on the bucket layout, so only per-document partial sums and
+    # the one-row-per-document assignment move, never the vectors themselves.
+    spark = vectors.sparkSession
+    vectors, table = bucketed_table(vectors.filter(F.col("weight") != F.lit(0.0)), "text-vectors", "doc_id")
+    norms = doc_norms(vectors)
     centres = cut_lineage(seed_centres(vectors, seeds))
     first = None
     for _ in range(max_iter):
-        assignment = cut_lineage(assign_nearest(centroid_distances(vectors, centres, k)))
+        assignment = cut_lineage(assign_nearest(centroid_distances(vectors, centres, k, norms)))
         first = assignment if first is None else first
         centres = cut_lineage(update_centroids(vectors, assignment, centres))
-    final = cut_lineage(assign_nearest(centroid_distances(vectors, centres, k)))
+    final = cut_lineage(assign_nearest(centroid_distances(vectors, centres, k, norms)))
+    drop_table(spark, table)
     return final, centres, (first if first is not None else final)
 
 

@@ -49,3 +49,22 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Reliable checkpoint of ``df`` into the session's checkpoint folder."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def bucketed_table(df: DataFrame, name: str, key: str, buckets: int | None = None) -> tuple[DataFrame, str]:
+    """Write ``df`` below the checkpoint folder as a table bucketed by ``key`` and read it back.
+
+    Scans of a bucketed table report hash partitioning on ``key``, so the repeated joins and
+    aggregations on ``key`` of an iterative job reuse this layout instead of shuffling the table
+    again on every pass.  Returns the table and its catalog name (for ``drop_table``).
+    """
+    spark = df.sparkSession
+    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    table = "quarry_" + "".join(c if c.isalnum() else "_" for c in name) + "_" + uuid.uuid4().hex
+    df.write.bucketBy(n, key).option("path", scratch_path(spark, name)).saveAsTable(table)
+    return spark.table(table), table
+
+
+def drop_table(spark: SparkSession, table: str) -> None:
+    """Remove the catalog entry made by ``bucketed_table``; the files stay with the checkpoints."""
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
