@@ -16,8 +16,8 @@ and the prediction is mean(i) + num/den when i has a training mean, round(num, 9
 den > 0 (path ``neighbourhood``); otherwise u's mean (``user``), else mean(i) (``business``),
 else 3.0 (``default``); finally limited to 1..5.
 
-Only the weights that some test row needs are computed: the left side of the co-rating join
-is restricted to businesses in the test set and the result to the needed pairs.  All steps
+Only the weights that some test row needs are computed: co-raters are looked up per needed
+pair, probing the rarer business's raters against the other business's ratings.  All steps
 are joins, aggregations and a ranking window partitioned by test pair, in one lazy plan on the
 original string ids.
 """
@@ -42,14 +42,39 @@ def needed_pairs(train: DataFrame, test: DataFrame) -> DataFrame:
 
 
 def item_weights(train: DataFrame, test: DataFrame) -> DataFrame:
-    """``(business_i, business_j, co_raters, weight)`` for every needed pair."""
+    """``(business_i, business_j, co_raters, weight)`` for every needed pair.
+
+    Co-raters are found from the pairs, not from the users: each needed pair is expanded over
+    the raters of its rarer business and then matched to the other business's ratings on
+    ``(business, user)``.  The work is the sum over needed pairs of the smaller rater count, and
+    no user's ratings are crossed with each other, so a user with very many ratings costs no
+    more than the pairs that actually need them.
+    """
     pairs = needed_pairs(train, test)
-    targets = pairs.select("business_i").distinct()
-    left = train.select("user_id", F.col("business_id").alias("business_i"), F.col("stars").alias("r_i")).join(
-        targets, "business_i", "left_semi"
+    ratings = train.select("user_id", "business_id", "stars")
+    raters = ratings.groupBy("business_id").agg(F.count(F.lit(1)).alias("n"))
+    ni = raters.select(F.col("business_id").alias("business_i"), F.col("n").alias("n_i"))
+    nj = raters.select(F.col("business_id").alias("business_j"), F.col("n").alias("n_j"))
+    i_rarer = F.col("n_i") <= F.col("n_j")
+    oriented = pairs.join(ni, "business_i").join(nj, "business_j").select(
+        "business_i",
+        "business_j",
+        F.when(i_rarer, F.col("business_i")).otherwise(F.col("business_j")).alias("probe"),
+        F.when(i_rarer, F.col("business_j")).otherwise(F.col("business_i")).alias("other"),
+        i_rarer.alias("i_probe"),
+    )
+    probe = ratings.select(F.col("business_id").alias("probe"), "user_id", F.col("stars").alias("r_probe"))
+    other = ratings.select(F.col("business_id").alias("other"), "user_id", F.col("stars").alias("r_other"))
+    co = (
+        oriented.join(probe, "probe")
+        .join(other, ["other", "user_id"])
+        .select(
+            "business_i",
+            "business_j",
+            F.when(F.col("i_probe"), F.col("r_probe")).otherwise(F.col("r_other")).alias("r_i"),
+            F.when(F.col("i_probe"), F.col("r_other")).otherwise(F.col("r_probe")).alias("r_j"),
+        )
     )
-    right = train.select("user_id", F.col("business_id").alias("business_j"), F.col("stars").alias("r_j"))
-    co = left.join(right, "user_id").join(pairs, ["business_i", "business_j"], "left_semi")
     sums = co.groupBy("business_i", "business_j").agg(
         F.count(F.lit(1)).alias("co_raters"),
         F.sum(F.col("r_i") * F.col("r_j")).alias("s_ij"),
