@@ -32,3 +32,20 @@ def test_matches_reference_sql(spark, data_root, job, sql, folder):
     got = [tuple(r) for r in job(spark, data_dir).collect()]
     want = duck(data_dir, sql)
     assert normalise(got, 5) == normalise(want, 5)
+
+
+def test_hashed_counts_match_mllib_hashing(spark):
+    # Made-up token lists for the test: repeats, case, an empty token and non-ASCII text.
+    docs = spark.createDataFrame(
+        [("d1", ["a", "b", "a", "A"]), ("d2", ["", "ü", "naïve", "b"]), ("d3", ["x"] * 5), ("d4", [])],
+        "doc_id string, tokens array<string>",
+    )
+    got = sorted(tuple(r) for r in T.hashed_term_frequencies(docs).collect())
+    # The classic MLlib term-frequency transformer's own bucket for each term.
+    hasher = spark.sparkContext._jvm.org.apache.spark.mllib.feature.HashingTF(T.HASH_FEATURES)
+    want: dict[tuple[str, int], int] = {}
+    for r in docs.collect():
+        for term in r["tokens"]:
+            key = (r["doc_id"], int(hasher.indexOf(term)))
+            want[key] = want.get(key, 0) + 1
+    assert got == sorted((d, f, n) for (d, f), n in want.items())
