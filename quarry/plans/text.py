@@ -196,27 +196,26 @@ def lloyd(
     seeds: DataFrame,
     k: int = DEFAULT_K,
     max_iter: int = DEFAULT_ITERATIONS,
-) -> tuple[DataFrame, DataFrame, DataFrame]:
+) -> tuple[DataFrame, DataFrame]:
     """Run ``max_iter`` updates and a final assignment.
 
-    Returns ``(assignment, centres_used_last, first_assignment)``; the assignment rows are
+    Returns ``(assignment, centres_used_last)``; the assignment rows are
     ``doc_id, cluster_id, sq_distance``.
     """
     # The vectors are written once bucketed by document: every pass then sums per document and
     # joins the assignment back on the bucket layout, so only per-document partial sums and
-    # the one-row-per-document assignment move, never the vectors themselves.
+    # the one-row-per-document assignment move, never the vectors themselves.  The assignment
+    # is checkpointed because the update reads it twice (cluster sizes and sums).
     spark = vectors.sparkSession
     vectors, table = bucketed_table(vectors.filter(F.col("weight") != F.lit(0.0)), "text-vectors", "doc_id")
     norms = doc_norms(vectors)
     centres = cut_lineage(seed_centres(vectors, seeds))
-    first = None
     for _ in range(max_iter):
         assignment = cut_lineage(assign_nearest(centroid_distances(vectors, centres, k, norms)))
-        first = assignment if first is None else first
         centres = cut_lineage(update_centroids(vectors, assignment, centres))
     final = cut_lineage(assign_nearest(centroid_distances(vectors, centres, k, norms)))
     drop_table(spark, table)
-    return final, centres, (first if first is not None else final)
+    return final, centres
 
 
 def cluster_top_terms(docs: DataFrame, assignment: DataFrame, n: int = 10) -> DataFrame:
@@ -326,7 +325,7 @@ def run_text_kmeans(
     """Documents and the final assignment of a seeded Lloyd run."""
     docs = _docs(spark, data_dir)
     vectors = document_vectors(docs, feature)
-    assignment, _, _ = lloyd(vectors, seed_documents(docs, k, seed), k, max_iter)
+    assignment, _ = lloyd(vectors, seed_documents(docs, k, seed), k, max_iter)
     return docs, assignment
 
 
