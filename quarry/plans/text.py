@@ -208,13 +208,14 @@ def lloyd(
     # is checkpointed because the update reads it twice (cluster sizes and sums).
     spark = vectors.sparkSession
     vectors, table = bucketed_table(vectors.filter(F.col("weight") != F.lit(0.0)), "text-vectors", "doc_id")
-    norms = doc_norms(vectors)
+    norms, norms_table = bucketed_table(doc_norms(vectors), "text-norms", "doc_id")
     centres = cut_lineage(seed_centres(vectors, seeds))
     for _ in range(max_iter):
         assignment = cut_lineage(assign_nearest(centroid_distances(vectors, centres, k, norms)))
         centres = cut_lineage(update_centroids(vectors, assignment, centres))
     final = cut_lineage(assign_nearest(centroid_distances(vectors, centres, k, norms)))
     drop_table(spark, table)
+    drop_table(spark, norms_table)
     return final, centres
 
 
