@@ -132,7 +132,7 @@ def identify_languages(
         "doc_id",
         "held_out",
         F.coalesce(main["lang"], F.lit(UNKNOWN)).alias("lang_pred"),
-        F.coalesce(F.least(main["share"], F.lit(1.0)), F.lit(0.0)).alias("score"),
+        F.least(F.coalesce(main["share"], F.lit(0.0)), F.lit(1.0)).alias("score"),
         "languages",
     )
 
