@@ -1,32 +1 @@
 """Column expressions used across the jobs; all are built-in Spark SQL expressions."""
-
-from quarry.functions.scalars import (
-    annualize,
-    clamp,
-    error_band,
-    is_not_sentinel,
-    parse_plain_decimal,
-    rating_error,
-    squared_error,
-    strip_separators,
-    trim_whitespace,
-)
-from quarry.functions.text import space_tokens, whitespace_tokens
-from quarry.functions.vectors import vector_add, vector_scale, vector_sq_distance
-
-__all__ = [
-    "annualize",
-    "clamp",
-    "error_band",
-    "is_not_sentinel",
-    "parse_plain_decimal",
-    "rating_error",
-    "space_tokens",
-    "squared_error",
-    "strip_separators",
-    "trim_whitespace",
-    "vector_add",
-    "vector_scale",
-    "vector_sq_distance",
-    "whitespace_tokens",
-]

@@ -72,11 +72,6 @@ def clamp(c: Column | str, lo: float = 1.0, hi: float = 5.0) -> Column:
     return F.when(c.isNull() | F.isnan(c), c).when(c < lo, F.lit(lo)).when(c > hi, F.lit(hi)).otherwise(c)
 
 
-def rating_error(actual: Column | str, predicted: Column | str) -> Column:
-    """Absolute error ``|predicted - actual|``."""
-    return F.abs(_col(predicted) - _col(actual))
-
-
 def squared_error(actual: Column | str, predicted: Column | str) -> Column:
     """Squared error ``(predicted - actual)^2``."""
     d = _col(predicted) - _col(actual)

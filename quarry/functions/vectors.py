@@ -10,17 +10,6 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def vector_add(a: Column | str, b: Column | str) -> Column:
-    """Element-wise sum of two equally long arrays."""
-    return F.zip_with(_col(a), _col(b), lambda x, y: x + y)
-
-
-def vector_scale(a: Column | str, factor: Column | float) -> Column:
-    """Every element multiplied by ``factor``."""
-    f = factor if isinstance(factor, Column) else F.lit(float(factor))
-    return F.transform(_col(a), lambda x: x * f)
-
-
 def vector_sq_distance(a: Column | str, b: Column | str) -> Column:
     """Squared Euclidean distance between two equally long arrays."""
     diffs = F.zip_with(_col(a), _col(b), lambda x, y: (x - y) * (x - y))

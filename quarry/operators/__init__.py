@@ -1,59 +1 @@
-"""Reusable DataFrame-to-DataFrame steps."""
-
-from quarry.operators.ids import dense_rank_ids, encode_ids, lookup_ids
-from quarry.operators.partitioning import partition_sizes, repartition_by_key, repartition_even
-from quarry.operators.relational import (
-    anti_join,
-    bottom_k_per_group,
-    cast_numeric,
-    co_occurrence,
-    collect_by,
-    count_by,
-    dedupe_last,
-    distinct_keys,
-    drop_header_rows,
-    drop_sentinels,
-    filter_error_range,
-    filter_min_support,
-    grand_total,
-    intersect_postings,
-    lookup_with_default,
-    min_max_avg,
-    project,
-    sample_k,
-    semi_join,
-    sort_by,
-    top_k_per_group,
-    union_all,
-)
-
-__all__ = [
-    "anti_join",
-    "bottom_k_per_group",
-    "cast_numeric",
-    "co_occurrence",
-    "collect_by",
-    "count_by",
-    "dedupe_last",
-    "dense_rank_ids",
-    "distinct_keys",
-    "drop_header_rows",
-    "drop_sentinels",
-    "encode_ids",
-    "filter_error_range",
-    "filter_min_support",
-    "grand_total",
-    "intersect_postings",
-    "lookup_ids",
-    "lookup_with_default",
-    "min_max_avg",
-    "partition_sizes",
-    "project",
-    "repartition_by_key",
-    "repartition_even",
-    "sample_k",
-    "semi_join",
-    "sort_by",
-    "top_k_per_group",
-    "union_all",
-]
+"""Reusable DataFrame-to-DataFrame steps: filters, latest rows, dense ids, placement and posting bitmaps."""

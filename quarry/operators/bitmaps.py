@@ -67,4 +67,4 @@ def bits_count(bits: Column | str) -> Column:
 def bits_and_all(blocks: Column | str) -> Column:
     """AND of a non-empty array of bitmap blocks."""
     arr = F.col(blocks) if isinstance(blocks, str) else blocks
-    return F.aggregate(F.slice(arr, 2, 1 << 20), F.element_at(arr, 1), lambda acc, x: bits_and(acc, x))
+    return F.aggregate(F.slice(arr, F.lit(2), F.size(arr)), F.element_at(arr, 1), lambda acc, x: bits_and(acc, x))

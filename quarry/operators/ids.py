@@ -29,7 +29,7 @@ def dense_rank_ids(
     """Number the distinct rows of ``ids[keys]`` 0, 1, ... in ascending order of ``keys``.
 
     Strings compare by byte order (Spark's binary collation).  Returns ``keys`` plus ``name``
-    (int).
+    (bigint).
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     spark = ids.sparkSession
@@ -52,20 +52,5 @@ def dense_rank_ids(
     schema = T.StructType([T.StructField("__pid", T.IntegerType()), T.StructField("__offset", T.LongType())])
     offset_df = spark.createDataFrame(offsets, schema)
     return tagged.join(F.broadcast(offset_df), on="__pid").select(
-        *keys, (F.col("__offset") + F.col("__pos")).cast("int").alias(name)
+        *keys, (F.col("__offset") + F.col("__pos")).alias(name)
     )
-
-
-def encode_ids(frames: Sequence[DataFrame], col: str, name: str = "code") -> DataFrame:
-    """Dense 0-based codes for every distinct ``col`` value seen in any of ``frames``."""
-    ids = frames[0].select(col)
-    for f in frames[1:]:
-        ids = ids.unionByName(f.select(col))
-    return dense_rank_ids(ids, col, name)
-
-
-def lookup_ids(df: DataFrame, dictionary: DataFrame, col: str, code: str = "code", reverse: bool = False) -> DataFrame:
-    """Replace ``col`` by its code (or, with ``reverse``, the code column by the original id)."""
-    if reverse:
-        return df.join(dictionary.select(col, code), on=code, how="inner").drop(code)
-    return df.join(dictionary.select(col, code), on=col, how="inner")

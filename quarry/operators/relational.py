@@ -1,36 +1,17 @@
-"""Generic DataFrame steps: projections, filters, joins, grouping, ranking and set operations.
-
-Every function maps DataFrames to a DataFrame and only adds nodes to the logical plan, so
-Catalyst can still push filters into the scan, prune columns and pick join strategies.
-"""
+"""DataFrame steps that several jobs share."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.functions.scalars import SALARY_SENTINELS, is_not_sentinel
-
 
 def _cols(keys: str | Sequence[str]) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
 
 
-# --- projections and filters ------------------------------------------------------------
-
-
-def project(df: DataFrame, mapping: Mapping[str, str | Column]) -> DataFrame:
-    """Select and rename: ``{output_name: input column or expression}``."""
-    return df.select(*[(F.col(v) if isinstance(v, str) else v).alias(k) for k, v in mapping.items()])
-
-
-def drop_sentinels(df: DataFrame, col: str, values: Iterable[str] = SALARY_SENTINELS) -> DataFrame:
-    """Keep rows whose ``col`` is not NULL and not exactly one of ``values`` (raw text)."""
-    return df.filter(is_not_sentinel(col, values))
-
-
 def drop_header_rows(df: DataFrame, header: Mapping[str, str] | None = None) -> DataFrame:
     """Remove rows equal to the header line (each column holding its own name, by default)."""
     header = header or {c: c for c in df.columns}
@@ -40,26 +21,6 @@ def drop_header_rows(df: DataFrame, header: Mapping[str, str] | None = None) ->
     return df.filter(~is_header)
 
 
-def cast_numeric(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    """Cast columns to numeric types; text that is not a number becomes NULL.
-
-    Integral targets go through ``decimal(38,6)`` first so ``99.9`` truncates to 99 instead of
-    failing under ANSI casting.
-    """
-    out = df
-    for c, t in types.items():
-        if t in ("int", "integer", "bigint", "long", "smallint", "tinyint"):
-            out = out.withColumn(c, F.col(c).try_cast("decimal(38,6)").try_cast(t))
-        else:
-            out = out.withColumn(c, F.col(c).try_cast(t))
-    return out
-
-
-def filter_min_support(df: DataFrame, support: int, col: str = "support") -> DataFrame:
-    """Keep groups whose count reaches ``support`` (inclusive)."""
-    return df.filter(F.col(col) >= F.lit(support))
-
-
 def filter_error_range(
     df: DataFrame, lo: float, hi: float | None = None, col: str = "abs_error"
 ) -> DataFrame:
@@ -71,172 +32,20 @@ def filter_error_range(
     return df.filter(cond)
 
 
-# --- joins --------------------------------------------------------------------------------
-
-
-def semi_join(df: DataFrame, keys: DataFrame, on: str | Sequence[str]) -> DataFrame:
-    """Rows of ``df`` with a match in ``keys``."""
-    return df.join(keys.select(*_cols(on)).distinct(), on=_cols(on), how="left_semi")
-
-
-def anti_join(df: DataFrame, keys: DataFrame, on: str | Sequence[str]) -> DataFrame:
-    """Rows of ``df`` without a match in ``keys``."""
-    return df.join(keys.select(*_cols(on)), on=_cols(on), how="left_anti")
-
-
-def lookup_with_default(
-    df: DataFrame, table: DataFrame, on: str | Sequence[str], value: str, default=None, alias: str | None = None
-) -> DataFrame:
-    """Attach ``table.value`` by key, or ``default`` where there is no match."""
-    alias = alias or value
-    looked = df.join(table.select(*_cols(on), F.col(value).alias(f"__{alias}")), on=_cols(on), how="left")
-    filled = F.col(f"__{alias}") if default is None else F.coalesce(F.col(f"__{alias}"), F.lit(default))
-    return looked.withColumn(alias, filled).drop(f"__{alias}")
-
-
-def co_occurrence(
-    df: DataFrame,
-    group: str,
-    member: str,
-    value: str | None = None,
-    left: str = "a",
-    right: str = "b",
-) -> DataFrame:
-    """Pairs of different members sharing a group, ``left < right``, one row per group and pair.
-
-    The self-join is on the group key; a group with a very large membership is split across
-    tasks by adaptive skew-join handling rather than processed by one task.  ``value`` (when
-    given) is carried as ``{left}_value`` and ``{right}_value``.
-    """
-    cols_l = [F.col(group), F.col(member).alias(left)]
-    cols_r = [F.col(group), F.col(member).alias(right)]
-    if value:
-        cols_l.append(F.col(value).alias(f"{left}_value"))
-        cols_r.append(F.col(value).alias(f"{right}_value"))
-    lhs = df.select(*cols_l)
-    rhs = df.select(*cols_r)
-    return lhs.join(rhs, on=group, how="inner").filter(F.col(left) < F.col(right))
-
-
-# --- grouping -------------------------------------------------------------------------------
-
-
-def count_by(df: DataFrame, keys: str | Sequence[str], name: str = "count") -> DataFrame:
-    """Row count per key (NULL is a group)."""
-    return df.groupBy(*_cols(keys)).agg(F.count(F.lit(1)).alias(name))
-
-
-def grand_total(df: DataFrame, columns: Sequence[str], name: str = "total") -> DataFrame:
-    """One row: the sum over all rows of the sum of ``columns`` in each row (0 for no rows)."""
-    row_sum = sum((F.coalesce(F.col(c), F.lit(0)) for c in columns[1:]), F.coalesce(F.col(columns[0]), F.lit(0)))
-    return df.agg(F.coalesce(F.sum(row_sum), F.lit(0)).cast("bigint").alias(name))
-
-
-def min_max_avg(df: DataFrame, key: str | Sequence[str], value: str, prefix: str = "") -> DataFrame:
-    """Count, min, max and mean (rounded half to even at 2 places) of ``value`` per key."""
-    return df.groupBy(*_cols(key)).agg(
-        F.count(F.lit(1)).alias(f"{prefix}count"),
-        F.min(value).alias(f"{prefix}min"),
-        F.max(value).alias(f"{prefix}max"),
-        F.bround(F.avg(value), 2).alias(f"{prefix}avg"),
-    )
-
-
-def distinct_keys(df: DataFrame, col: str, explode: bool = False, name: str | None = None) -> DataFrame:
-    """Distinct values of ``col``; with ``explode`` the distinct elements of an array column."""
-    name = name or col
-    src = df.select(F.explode(col).alias(name)) if explode else df.select(F.col(col).alias(name))
-    return src.distinct()
-
-
-def collect_by(df: DataFrame, key: str | Sequence[str], value: str, distinct: bool = True, name: str | None = None) -> DataFrame:
-    """Sorted list of ``value`` per key: a set with ``distinct``, else a bag."""
-    name = name or f"{value}s"
-    agg = F.collect_set(value) if distinct else F.collect_list(value)
-    return df.groupBy(*_cols(key)).agg(F.array_sort(agg).alias(name))
-
-
 def dedupe_last(df: DataFrame, keys: str | Sequence[str], order: str | Sequence[str]) -> DataFrame:
     """One row per key: the row with the greatest ``order`` (a column or a list, compared in order).
 
-    Uses ``max_by`` over a struct of all other columns, which aggregates partially before the
-    shuffle, so a key repeated many times costs no more than a key seen once.
+    Rows are dealt by key first: ``max_by`` over a struct has to sort its rows, and this way it does
+    so once, where they meet, and not before the shuffle as well.
     """
     keys = _cols(keys)
     order_cols = _cols(order)
     rest = [c for c in df.columns if c not in keys]
     ordering = F.struct(*[F.col(c) for c in order_cols]) if len(order_cols) > 1 else F.col(order_cols[0])
-    picked = df.groupBy(*keys).agg(F.max_by(F.struct(*[F.col(c) for c in rest]), ordering).alias("__last"))
+    picked = df.repartition(*keys).groupBy(*keys).agg(F.max_by(F.struct(*[F.col(c) for c in rest]), ordering).alias("__last"))
     return picked.select(*keys, *[F.col(f"__last.{c}").alias(c) for c in rest])
 
 
-# --- ordering, ranking and sampling ---------------------------------------------------------
-
-
-def sort_by(df: DataFrame, keys: str | Sequence[str], position: str | None = None) -> DataFrame:
-    """Ascending sort; with ``position`` also numbers the rows 1, 2, ... in that order."""
-    out = df.orderBy(*_cols(keys))
-    if position:
-        from quarry.operators.ids import dense_rank_ids
-
-        ranked = dense_rank_ids(df.select(*_cols(keys)).distinct(), _cols(keys), name=position)
-        out = df.join(ranked, on=_cols(keys)).withColumn(position, F.col(position) + 1).orderBy(position)
-    return out
-
-
-def _ranked(df: DataFrame, keys, order: Sequence[Column], k: int, name: str) -> DataFrame:
-    w = Window.partitionBy(*_cols(keys)).orderBy(*order)
-    return df.withColumn(name, F.row_number().over(w)).filter(F.col(name) <= k)
-
-
-def bottom_k_per_group(df: DataFrame, keys, order: Sequence[Column | str], k: int, name: str = "rank") -> DataFrame:
-    """The ``k`` smallest rows of each group by ``order`` (ascending), numbered from 1.
-
-    A ``row_number() <= k`` filter is planned as a window group limit, so each task keeps only
-    k rows per group before the full window sort.
-    """
-    return _ranked(df, keys, [F.col(o).asc() if isinstance(o, str) else o for o in order], k, name)
-
-
-def top_k_per_group(df: DataFrame, keys, order: Sequence[Column | str], k: int, name: str = "rank") -> DataFrame:
-    """The ``k`` largest rows of each group by ``order`` (descending), numbered from 1."""
-    return _ranked(df, keys, [F.col(o).desc() if isinstance(o, str) else o for o in order], k, name)
-
-
 def hash_rank_key(id_col: str, seed: int) -> Column:
     """Lowercase hex MD5 of the seed's decimal digits followed by the id's text."""
     return F.md5(F.concat(F.lit(str(seed)), F.col(id_col).cast("string")))
-
-
-def sample_k(df: DataFrame, id_col: str, k: int, seed: int = 20181031) -> DataFrame:
-    """Exactly ``min(k, rows)`` rows chosen by an order-independent seeded hash ranking.
-
-    Planned as a top-k (``TakeOrderedAndProject``): each task keeps k candidates, so no full
-    sort happens.
-    """
-    key = hash_rank_key(id_col, seed)
-    return df.withColumn("__h", key).orderBy(F.col("__h"), F.col(id_col)).limit(k).drop("__h")
-
-
-def union_all(*frames: DataFrame) -> DataFrame:
-    """Bag union by column name."""
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
-
-
-def intersect_postings(postings: DataFrame, sets: DataFrame, item: str = "item", posting: str = "basket_id", set_id: str = "set_id", items: str = "items") -> DataFrame:
-    """Postings shared by every item of each set: ``(set_id, posting)``.
-
-    Written as a join on the item followed by a count per ``(set, posting)``, so no posting
-    list is held in memory as one value.
-    """
-    exploded = sets.select(set_id, F.explode(items).alias(item), F.size(items).alias("__n"))
-    matched = exploded.join(postings.select(item, posting), on=item)
-    return (
-        matched.groupBy(set_id, posting, "__n")
-        .agg(F.count(F.lit(1)).alias("__hits"))
-        .filter(F.col("__hits") == F.col("__n"))
-        .select(set_id, posting)
-    )

@@ -24,10 +24,13 @@ original string ids.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.functions.scalars import clamp
+from quarry.functions.scalars import clamp, squared_error
 from quarry.operators.relational import filter_error_range
 from quarry.plans.ratings import TRAIN_TEST_SQL, error_bands, load_train_test, rating_means, rmse
 from quarry.session import materialize, scratch_path
@@ -119,12 +122,21 @@ def item_neighbors(
 
 
 def item_cf_predict(
-    train: DataFrame, test: DataFrame, n: int = 90, order: str = "lowest", default: float = 3.0
+    train: DataFrame,
+    test: DataFrame,
+    n: int = 90,
+    order: str = "lowest",
+    default: float = 3.0,
+    neighbors: DataFrame | None = None,
 ) -> DataFrame:
-    """One prediction per test row: ``user_id, business_id, actual, prediction, path``."""
+    """One prediction per test row: ``user_id, business_id, actual, prediction, path``.
+
+    ``neighbors`` may pass the neighbourhoods, if they are known.
+    """
     item_mean = rating_means(train, "business_id").select("business_id", F.col("mean_stars").alias("item_mean"))
     user_mean = rating_means(train, "user_id").select("user_id", F.col("mean_stars").alias("user_mean"))
-    nb = item_neighbors(train, test, n, order).join(item_mean, "business_id")
+    neighbors = item_neighbors(train, test, n, order) if neighbors is None else neighbors
+    nb = neighbors.join(item_mean, "business_id")
     agg = nb.groupBy("user_id", "business_id").agg(
         F.sum(F.col("weight") * (F.col("user_stars") - F.col("item_mean"))).alias("num"),
         F.sum(F.abs("weight")).alias("den"),
@@ -152,6 +164,29 @@ def item_cf_predict(
     )
 
 
+def neighbourhood_sweep(train: DataFrame, test: DataFrame, sizes: Sequence[int]) -> DataFrame:
+    """``n, test_rows, neighbourhood_rows, rmse, best`` of the predictor for each neighbourhood size.
+
+    The largest neighbourhoods are found once; smaller ones are their first ranks.  ``best`` is the
+    size with the lowest error (9 places), ties to the smaller one.
+    """
+    widest = materialize(item_neighbors(train, test, max(sizes)), "neighbourhoods")
+    scores = []
+    for n in sizes:
+        predictions = item_cf_predict(train, test, neighbors=widest.where(F.col("rank") <= n))
+        scores.append(
+            predictions.agg(
+                F.lit(n).alias("n"),
+                F.count(F.lit(1)).alias("test_rows"),
+                F.count_if(F.col("path") == "neighbourhood").alias("neighbourhood_rows"),
+                F.sqrt(F.avg(squared_error("actual", "prediction"))).alias("rmse"),
+            )
+        )
+    table = materialize(reduce(DataFrame.union, scores), "neighbourhood-scores")
+    best = table.orderBy(F.round("rmse", 9).asc_nulls_last(), "n").first()["n"]
+    return table.withColumn("best", F.col("n") == best)
+
+
 def with_abs_error(predictions: DataFrame) -> DataFrame:
     return predictions.select(
         "user_id", "business_id", "actual", "prediction", F.abs(F.col("prediction") - F.col("actual")).alias("abs_error")
@@ -161,6 +196,11 @@ def with_abs_error(predictions: DataFrame) -> DataFrame:
 # --- jobs over a data folder ------------------------------------------------------------------
 
 
+def item_cf_neighbourhood_sweep(spark: SparkSession, data_dir: str, sizes: Sequence[int] = (5, 10, 30, 90, 270)) -> DataFrame:
+    train, test = load_train_test(spark, data_dir)
+    return neighbourhood_sweep(materialize(train, "train"), materialize(test, "test"), sizes)
+
+
 def item_weights_job(spark: SparkSession, data_dir: str) -> DataFrame:
     train, test = load_train_test(spark, data_dir)
     return item_weights(train, test)

@@ -94,9 +94,19 @@ def candidate_itemsets(frequent: DataFrame, k: int, group: Sequence[str] = ()) -
     if k < 2:
         raise ValueError("candidates start at size 2")
     g = _g(group)
-    left = frequent.select(*g, F.slice("items", 1, k - 2).alias("prefix"), F.element_at("items", -1).alias("a"))
-    right = frequent.select(*g, F.slice("items", 1, k - 2).alias("prefix"), F.element_at("items", -1).alias("b"))
-    joined = left.join(right, [*g, "prefix"]).filter(F.col("a") < F.col("b"))
+    # All pairs share the empty prefix, so the right side is also dealt to slots by its last word,
+    # and the left side goes to each slot.
+    slots = int(frequent.sparkSession.conf.get("spark.sql.shuffle.partitions")) if k == 2 else 1
+    left = frequent.select(
+        *g,
+        F.slice("items", 1, k - 2).alias("prefix"),
+        F.element_at("items", -1).alias("a"),
+        F.explode(F.sequence(F.lit(0), F.lit(slots - 1))).alias("slot"),
+    )
+    right = frequent.select(*g, F.slice("items", 1, k - 2).alias("prefix"), F.element_at("items", -1).alias("b")).withColumn(
+        "slot", F.pmod(F.hash("b"), F.lit(slots))
+    )
+    joined = left.join(right, [*g, "prefix", "slot"]).filter(F.col("a") < F.col("b"))
     cands = joined.select(*g, F.concat("prefix", F.array("a", "b")).alias("items"))
     if k == 2:
         return cands
@@ -112,37 +122,6 @@ def candidate_itemsets(frequent: DataFrame, k: int, group: Sequence[str] = ()) -
     return matched.groupBy(*g, "items").agg(F.count(F.lit(1)).alias("__n")).filter(F.col("__n") == k).select(*g, "items")
 
 
-def itemset_support_joined(lines: DataFrame, candidates: DataFrame, group: Sequence[str] = ()) -> DataFrame:
-    """Exact support of every candidate by joins on basket lines (no bitmaps).
-
-    Each candidate is joined to the baskets containing its rarest word, and its remaining words
-    are then checked by a join on ``(basket_id, item)``.  The rarest word keeps the first join
-    small even when a few words occur in most baskets.
-    """
-    g = _g(group)
-    counts = item_support(lines, g)
-    exploded = candidates.select(*g, "items", F.explode("items").alias("item"))
-    rarest = (
-        exploded.join(counts, [*g, "item"], "left")
-        .groupBy(*g, "items")
-        .agg(F.min_by("item", F.struct(F.coalesce("support", F.lit(0)), F.col("item"))).alias("pivot"))
-    )
-    hits = rarest.join(lines.select(*g, "basket_id", F.col("item").alias("pivot")), [*g, "pivot"])
-    others = hits.select(*g, "items", "basket_id", F.explode(F.array_remove("items", F.col("pivot"))).alias("item"))
-    present = others.join(lines.select(*g, "basket_id", "item"), [*g, "basket_id", "item"], "left_semi")
-    sizes = hits.select(*g, "items", "basket_id").withColumn("__need", F.size("items") - 1)
-    found = present.groupBy(*g, "items", "basket_id").agg(F.count(F.lit(1)).alias("__found"))
-    contained = (
-        sizes.join(found, [*g, "items", "basket_id"], "left")
-        .filter(F.coalesce("__found", F.lit(0)) == F.col("__need"))
-        .groupBy(*g, "items")
-        .agg(F.count(F.lit(1)).alias("support"))
-    )
-    return candidates.select(*g, "items").join(contained, [*g, "items"], "left").select(
-        *g, "items", F.coalesce("support", F.lit(0)).cast("bigint").alias("support")
-    )
-
-
 def _support_from_bitmaps(bitmaps: DataFrame, candidates: DataFrame, g: list[str]) -> DataFrame:
     exploded = candidates.select(*g, "items", F.explode("items").alias("item"))
     per_block = (
@@ -211,17 +190,14 @@ def mine_levels(
         )
         pb = prefix_bm.select(*g, F.col("items").alias("prefix"), "block", F.col("bits").alias("pb"))
         ib = item_bm.select(*g, "item", "block", F.col("bits").alias("ib"))
-        anded = (
-            cands.join(pb, [*g, "prefix"])
-            .join(ib, [*g, "item", "block"])
-            .select(*g, "items", "block", bits_and("pb", "ib").alias("bits"))
-            .withColumn("__c", bits_count("bits"))
-            .filter(F.col("__c") > 0)
-        )
-        anded = cut_lineage(anded)
-        counted = anded.groupBy(*g, "items").agg(F.sum("__c").alias("support"))
+        supports = bits_count(bits_and("pb", "ib"))
+        counted = cands.join(pb, [*g, "prefix"]).join(ib, [*g, "item", "block"]).groupBy(*g, "items").agg(F.sum(supports).alias("support"))
         level = cut_lineage(frequent(counted).select(*g, "items", F.lit(k).alias("size"), "support"))
-        prefix_bm = cut_lineage(anded.join(level.select(*g, "items"), [*g, "items"], "left_semi").select(*g, "items", "block", "bits"))
+        if k != max_size:
+            # Only frequent sets get a bitmap, made again from the two it is the AND of.
+            found = level.select(*g, "items", F.slice("items", 1, k - 1).alias("prefix"), F.element_at("items", -1).alias("item"))
+            anded = found.join(pb, [*g, "prefix"]).join(ib, [*g, "item", "block"]).select(*g, "items", "block", bits_and("pb", "ib").alias("bits"))
+            prefix_bm = cut_lineage(anded.filter(F.exists("bits", lambda word: word != 0)))
         levels.append(level)
     out = levels[0]
     for lv in levels[1:]:
@@ -248,6 +224,33 @@ def fpgrowth_itemsets(lines: DataFrame, support: int, max_size: int | None = Non
     return sets if max_size is None else sets.filter(F.col("size") <= max_size)
 
 
+def association_rules(itemsets: DataFrame, baskets: int, min_confidence: float = 0.8) -> DataFrame:
+    """``antecedent, consequent, support, confidence, lift`` of the rules within frequent ``itemsets``.
+
+    Every subset of a frequent set is frequent too, so the supports of the antecedent and of the
+    consequent are found among the sets themselves.
+    """
+    word = F.explode("items").alias("consequent")
+    rules = itemsets.where("size > 1").select("items", "support", word).select(
+        F.array_remove("items", F.col("consequent")).alias("antecedent"), "consequent", "support"
+    )
+    antecedents = itemsets.select(F.col("items").alias("antecedent"), F.col("support").alias("antecedent_support"))
+    words = itemsets.where("size = 1").select(F.col("items")[0].alias("consequent"), F.col("support").alias("word_support"))
+    confidence = F.col("support") / F.col("antecedent_support")
+    return (
+        rules.join(antecedents, "antecedent")
+        .where(confidence >= min_confidence)
+        .join(words, "consequent")
+        .select(
+            "antecedent",
+            "consequent",
+            "support",
+            confidence.alias("confidence"),
+            (confidence / (F.col("word_support") / baskets)).alias("lift"),
+        )
+    )
+
+
 def basket_chunks(lines: DataFrame, chunks: int, seed: int = 0) -> DataFrame:
     """Tag each basket line with the chunk of its basket (a hash of the basket id)."""
     return lines.withColumn("chunk", F.pmod(F.xxhash64(F.col("basket_id"), F.lit(seed)), F.lit(chunks)).cast("int"))
@@ -295,43 +298,34 @@ def sampled_itemsets(
     """Sample-based mining with a verification pass (Toivonen's method).
 
     The sample is mined level-wise at a threshold lowered by three standard deviations of the
-    sampled support, which makes every set with true support near or above ``s`` a candidate
-    with high probability.  All candidates and the negative border (candidates the sample
-    rejected) are then counted once over the whole input.  Listed sets are those whose full
-    count reaches ``s``, so ``est_support`` is exact.  If any border set turns out frequent
-    the sample missed part of the lattice and the result falls back to exact level-wise
-    mining, so the listed sets are always exactly the frequent ones.
+    sampled support, so nearly every frequent set is among its candidates, and all of those are
+    counted over the whole input at once.  Then the levels are gone through again with the true
+    supports: candidates that the sample did not lead to, usually none, are counted as well.  The
+    listed sets are therefore exactly the frequent ones, and ``est_support`` is exact.
     """
-    sample = sample_baskets(lines, fraction, seed)
+    sample = cut_lineage(sample_baskets(lines, fraction, seed))
     n_all = lines.select("basket_id").distinct().count()
-    n_sample = sample.select("basket_id").distinct().count()
-    f = n_sample / n_all if n_all else 0.0
-    expected = support * f
+    expected = support * sample.select("basket_id").distinct().count() / max(n_all, 1)
     local = max(1, int(math.floor(expected - 3.0 * math.sqrt(max(expected, 1e-9)))))
-    examined = []
-    sample = cut_lineage(sample)
-    level = cut_lineage(frequent_items(sample, local).select("items"))
-    sample_frequent = [level]
-    examined.append(lines.select(F.array("item").alias("items")).distinct())
-    k = 1
+    level, k = cut_lineage(frequent_items(sample, local).select("items")), 1
+    examined = level.limit(0)
     while k < max_size and not level.isEmpty():
         k += 1
         cands = cut_lineage(candidate_itemsets(level, k))
-        examined.append(cands)
-        counted = itemset_support(sample, cands)
-        level = cut_lineage(counted.filter(F.col("support") >= F.lit(local)).select("items"))
-        sample_frequent.append(level)
-    cand_all = examined[0]
-    for c in examined[1:]:
-        cand_all = cand_all.unionByName(c)
-    hits = sample_frequent[0]
-    for h in sample_frequent[1:]:
-        hits = hits.unionByName(h)
-    full = cut_lineage(itemset_support(lines, cand_all.distinct()))
-    frequent = full.filter(F.col("support") >= F.lit(support))
-    missed = frequent.join(hits, "items", "left_anti")
-    if not missed.isEmpty():
-        frequent = frequent_itemsets(lines, support, max_size).select("items", "support")
+        examined = examined.unionByName(cands)
+        level = cut_lineage(itemset_support(sample, cands).filter(F.col("support") >= F.lit(local)).select("items"))
+    counted = cut_lineage(itemset_support(lines, examined))
+
+    level = cut_lineage(frequent_items(lines, support).select("items", "support"))
+    frequent = level
+    for k in range(2, max_size + 1):
+        cands = cut_lineage(candidate_itemsets(level.select("items"), k))
+        left_out = cut_lineage(cands.join(counted, "items", "left_anti"))
+        known = counted.filter(F.size("items") == k)
+        if not left_out.isEmpty():
+            known = known.unionByName(itemset_support(lines, left_out))
+        level = cut_lineage(known.filter(F.col("support") >= F.lit(support)))
+        frequent = frequent.unionByName(level)
     return frequent.select("items", F.size("items").cast("int").alias("size"), F.col("support").alias("est_support"))
 
 
@@ -466,6 +460,15 @@ def frequent_itemset_report(
     return sets
 
 
+def association_rules_job(
+    spark: SparkSession, data_dir: str, support: int | None = None, min_confidence: float = 0.8
+) -> DataFrame:
+    """Rules of one word that follows from others, from all frequent sets."""
+    lines = _lines(spark, data_dir)
+    sets = cut_lineage(frequent_itemsets(lines, _support(lines, support)))
+    return association_rules(sets, lines.select("basket_id").distinct().count(), min_confidence)
+
+
 def word_inverted_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return inverted_index(read_review_words(spark, data_dir))
 
@@ -482,7 +485,7 @@ def review_token_lines(reviews: DataFrame) -> DataFrame:
     """Basket lines from review texts: each current review with text is a basket of its distinct
     white-space-separated tokens (case and punctuation kept)."""
     cur = current_reviews(reviews.select("review_id", "text", "loaded_at")).filter(F.col("text").isNotNull())
-    return cur.select(F.col("review_id").alias("basket_id"), F.explode(whitespace_tokens("text")).alias("item")).distinct()
+    return cur.select(F.col("review_id").alias("basket_id"), F.explode(F.array_distinct(whitespace_tokens("text"))).alias("item"))
 
 
 def review_text_itemsets(

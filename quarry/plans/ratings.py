@@ -9,6 +9,8 @@ identical parsed lines once.  Ids are compared exactly.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -149,14 +151,13 @@ def rmse(predictions: DataFrame, actual: str = "actual", predicted: str = "predi
     )
 
 
-def dense_ids(train: DataFrame, test: DataFrame) -> DataFrame:
-    """``(kind, id, code)``: dense 0-based codes per kind over ids in training or test."""
-    out = None
+def dense_ids(*ratings: DataFrame) -> DataFrame:
+    """``(kind, id, code)``: dense 0-based codes per kind over the ids of all ``ratings``."""
+    coded = []
     for kind, col in (("user", "user_id"), ("business", "business_id")):
-        ids = train.select(F.col(col).alias("id")).unionByName(test.select(F.col(col).alias("id")))
-        coded = dense_rank_ids(ids, "id").select(F.lit(kind).alias("kind"), "id", "code")
-        out = coded if out is None else out.unionByName(coded)
-    return out
+        ids = reduce(DataFrame.union, (r.select(F.col(col).alias("id")) for r in ratings))
+        coded.append(dense_rank_ids(ids, "id").select(F.lit(kind).alias("kind"), "id", F.col("code").cast("int").alias("code")))
+    return reduce(DataFrame.union, coded)
 
 
 # --- jobs over a data folder -------------------------------------------------------------------

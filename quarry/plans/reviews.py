@@ -41,10 +41,9 @@ def distinct_reviewers(reviews: DataFrame, rsd: float = 0.01) -> DataFrame:
     large share of all reviews costs one sketch, not one set of user ids.  ``rsd`` is the
     relative standard deviation of the estimate.
     """
-    return reviews.groupBy("business_id").agg(
-        F.count_distinct("review_id").alias("reviews"),
-        F.approx_count_distinct("user_id", rsd).alias("est_users"),
-    )
+    # Asked for in one aggregate, the exact count would carry a sketch for every review.
+    counted = reviews.select("business_id", "review_id").distinct().groupBy("business_id").agg(F.count(F.lit(1)).alias("reviews"))
+    return counted.join(reviews.groupBy("business_id").agg(F.approx_count_distinct("user_id", rsd).alias("est_users")), "business_id")
 
 
 def business_star_stats(spark: SparkSession, data_dir: str) -> DataFrame:

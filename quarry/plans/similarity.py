@@ -2,7 +2,8 @@
 
 ``co_raters`` counts, for every pair of businesses, the training users who rated both, by a
 self-join of the ratings on the user.  Users with one rating and businesses with fewer raters
-than the threshold cannot contribute to a qualifying pair and are removed first.
+than the threshold cannot contribute to a qualifying pair and are removed first, and the users with
+the most ratings are joined to the pairs that the others make.
 
 ``similar_pairs`` finds pairs with a high Jaccard similarity of their rater sets without
 comparing every pair: MinHash signatures are banded (locality-sensitive hashing), businesses
@@ -22,35 +23,44 @@ from quarry.plans.ratings import TRAIN_TEST_SQL, load_train_test
 
 
 def co_raters(train: DataFrame, min_common: int = 3) -> DataFrame:
-    """``business_a, business_b, co_raters, dot`` for pairs with at least ``min_common`` raters."""
+    """``business_a, business_b, co_raters, dot`` for pairs with at least ``min_common`` raters.
+
+    The ``min_common - 1`` users with the most ratings make no pairs: a pair that qualifies has
+    another rater besides them.  Their ratings are added to the pairs that the others make.
+    """
     raters = train.groupBy("business_id").agg(F.count(F.lit(1)).alias("n"))
     busy = train.join(raters.filter(F.col("n") >= min_common).select("business_id"), "business_id", "left_semi")
-    multi = busy.groupBy("user_id").agg(F.count(F.lit(1)).alias("m")).filter(F.col("m") >= 2).select("user_id")
-    kept = busy.join(multi, "user_id", "left_semi")
+    counts = busy.groupBy("user_id").agg(F.count(F.lit(1)).alias("m")).filter(F.col("m") >= 2)
+    most = [r["user_id"] for r in counts.orderBy(F.col("m").desc(), "user_id").limit(min_common - 1).collect()]
+    kept = busy.join(counts.select("user_id"), "user_id", "left_semi").filter(~F.col("user_id").isin(most))
     a = kept.select("user_id", F.col("business_id").alias("business_a"), F.col("stars").alias("ra"))
     b = kept.select("user_id", F.col("business_id").alias("business_b"), F.col("stars").alias("rb"))
-    return (
+    pairs = (
         a.join(b, "user_id")
         .filter(F.col("business_a") < F.col("business_b"))
         .groupBy("business_a", "business_b")
         .agg(F.count(F.lit(1)).alias("co_raters"), F.sum(F.col("ra") * F.col("rb")).alias("dot"))
-        .filter(F.col("co_raters") >= min_common)
     )
+    theirs = busy.filter(F.col("user_id").isin(most)).groupBy("business_id").agg(
+        F.array(*(F.max(F.when(F.col("user_id") == user, F.col("stars"))) for user in most)).cast("array<double>").alias("stars")
+    )
+    for side in ("a", "b"):
+        pairs = pairs.join(theirs.select(F.col("business_id").alias(f"business_{side}"), F.col("stars").alias(f"stars_{side}")), f"business_{side}", "left")
+    products = F.coalesce(
+        F.filter(F.zip_with("stars_a", "stars_b", lambda x, y: x * y), lambda p: p.isNotNull()), F.array().cast("array<double>")
+    )
+    return pairs.select(
+        "business_a",
+        "business_b",
+        (F.col("co_raters") + F.size(products)).alias("co_raters"),
+        (F.col("dot") + F.aggregate(products, F.lit(0.0), lambda total, p: total + p)).alias("dot"),
+    ).filter(F.col("co_raters") >= min_common)
 
 
 def minhash_signatures(members: DataFrame, key: str, member: str, hashes: int) -> DataFrame:
-    """``key, h, value``: the minimum over a key's members of hash function ``h``.
-
-    Each membership row is expanded once per hash function and reduced with a partial
-    aggregation, so the shuffle carries at most one value per key, function and partition.
-    """
-    idx = F.explode(F.sequence(F.lit(0), F.lit(hashes - 1))).alias("h")
-    return (
-        members.select(key, member, idx)
-        .select(key, "h", F.xxhash64(F.col(member), F.col("h")).alias("v"))
-        .groupBy(key, "h")
-        .agg(F.min("v").alias("value"))
-    )
+    """``key, values``: for each of ``hashes`` hash functions the minimum over a key's members."""
+    least = (F.min(F.xxhash64(F.col(member), F.lit(h))).alias(f"h{h}") for h in range(hashes))
+    return members.groupBy(key).agg(*least).select(key, F.array(*(f"h{h}" for h in range(hashes))).alias("values"))
 
 
 def similar_pairs(
@@ -66,12 +76,8 @@ def similar_pairs(
     eligible = sizes.filter(F.col("n") >= min_raters)
     members = members.join(eligible.select("business_id"), "business_id", "left_semi")
     sig = minhash_signatures(members, "business_id", "user_id", bands * rows)
-    banded = (
-        sig.withColumn("band", (F.col("h") / rows).cast("int"))
-        .groupBy("business_id", "band")
-        .agg(F.array_sort(F.collect_list(F.struct("h", "value"))).alias("vals"))
-        .select("business_id", "band", F.xxhash64(F.transform("vals", lambda s: s["value"])).alias("bucket"))
-    )
+    buckets = F.array(*(F.xxhash64(F.slice("values", band * rows + 1, rows)) for band in range(bands)))
+    banded = sig.select("business_id", F.posexplode(buckets).alias("band", "bucket"))
     a = banded.select(F.col("business_id").alias("business_a"), "band", "bucket")
     b = banded.select(F.col("business_id").alias("business_b"), "band", "bucket")
     cands = a.join(b, ["band", "bucket"]).filter(F.col("business_a") < F.col("business_b")).select(

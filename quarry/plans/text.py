@@ -7,29 +7,29 @@ one document whose id is the smallest review id.  Vectors stay sparse and in lon
 smoothed inverse document frequency ``ln((N + 1) / (df + 1))`` (feature ``tfidf``), with no
 length normalisation.
 
-Lloyd iterations start from k seed documents ranked by ``md5(seed || doc_id)``.  Each pass
-computes every document-to-centre squared distance as
-
-    sum over shared terms (w - c)^2 + (|x|^2 - shared part of |x|^2) + (|c|^2 - shared part of |c|^2)
-
-from one join of the document vectors with the centre vectors on the term, so a document that
-shares no term with a centre still gets its distance from the two norms.  The nearest centre
+Lloyd iterations start from k seed documents ranked by ``md5(seed || doc_id)``.  The centres are
+held with one row per term and a column per cluster, so a pass is one join on the term and one sum
+per document: with w the document's weight and c the centre's, the squared distance is the sum of
+(w - c)^2 - c^2 over the document's terms, plus the centre's squared norm.  The nearest centre
 wins (distances compared after rounding to 9 places, ties to the lowest cluster id); each centre
 then becomes the mean of its members (sums divided by the cluster size, so absent terms count
-as zero) and an empty cluster keeps its centre.  Centres are checkpointed every pass, so the
-plan does not grow with the number of passes.  After ``max_iter`` updates one more assignment
-gives the result.
+as zero) and an empty cluster keeps its centre.  Centres are written after every update, so the
+plan does not grow with the number of passes and a stopped run can go on from the last one.  After
+``max_iter`` updates one more assignment gives the result.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import uuid
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.text import space_tokens
 from quarry.operators.relational import hash_rank_key
 from quarry.plans.reviews import current_reviews
-from quarry.session import bucketed_table, cut_lineage, drop_table, scratch_path
+from quarry.session import bucketed_table, cut_lineage, drop_table, materialize, scratch_path
 from quarry.sources.sinks import write_cluster_report
 from quarry.sources.tables import read_reviews
 
@@ -37,8 +37,6 @@ DEFAULT_K = 5
 DEFAULT_SEED = 20181031
 DEFAULT_ITERATIONS = 10
 HASH_FEATURES = 1 << 20
-# Largest centre table (rows of cluster, term, weight) shipped to every task instead of shuffled.
-BROADCAST_CENTRE_ROWS = 2_000_000
 
 
 def tokenize(reviews: DataFrame) -> DataFrame:
@@ -125,45 +123,45 @@ def seed_centres(vectors: DataFrame, seeds: DataFrame) -> DataFrame:
     return vectors.join(F.broadcast(seeds), "doc_id").select("cluster_id", "term", "weight")
 
 
-def _centre_side(centres: DataFrame) -> DataFrame:
-    rows = centres.count()
-    return F.broadcast(centres) if rows <= BROADCAST_CENTRE_ROWS else centres
+def distances_to_centres(vectors: DataFrame, centres: DataFrame, k: int) -> DataFrame:
+    """``doc_id, distances``: squared distances of every document to the centres 0..k-1.
 
+    Spark sends the centres to all tasks only if their size, known from the files they were
+    written to, is below its limit; otherwise both sides are shuffled on the term, and adaptive
+    execution splits the frequent ones.  Where the vectors are laid out by document, the sums need
+    no shuffle.
+    """
+    norms = dict.fromkeys(range(k), 0.0) | {
+        r["cluster_id"]: r["norm"]
+        for r in centres.groupBy("cluster_id").agg(F.sum(F.col("weight") * F.col("weight")).alias("norm")).collect()
+    }
+    by_term = centres.groupBy("term").agg(
+        *(F.sum(F.when(F.col("cluster_id") == j, F.col("weight")).otherwise(0.0)).alias(f"c{j}") for j in range(k))
+    )
 
-def doc_norms(vectors: DataFrame) -> DataFrame:
-    """``doc_id, dn``: the squared norm of every document vector."""
-    return vectors.groupBy("doc_id").agg(F.sum(F.col("weight") * F.col("weight")).alias("dn"))
+    def part(j: int) -> Column:
+        centre = F.coalesce(F.col(f"c{j}"), F.lit(0.0))
+        return (F.col("weight") - centre) * (F.col("weight") - centre) - centre * centre
 
+    sums = vectors.join(materialize(by_term, "centres-by-term"), "term", "left").groupBy("doc_id")
+    return sums.agg(*(F.sum(part(j)).alias(f"d{j}") for j in range(k))).select(
+        "doc_id", F.array(*(F.greatest(F.col(f"d{j}") + F.lit(norms[j]), F.lit(0.0)) for j in range(k))).alias("distances")
+    )
 
-def centroid_distances(vectors: DataFrame, centres: DataFrame, k: int, norms: DataFrame | None = None) -> DataFrame:
-    """``doc_id, cluster_id, sq_distance`` for every document and every cluster 0..k-1.
 
-    The centre table is broadcast when its row count is below ``BROADCAST_CENTRE_ROWS``,
-    otherwise joined by a shuffle on the term (hot terms are split by adaptive skew handling).
-    ``norms`` may pass the precomputed ``doc_norms(vectors)``; when both are hash-partitioned
-    by ``doc_id`` the per-document sums need no shuffle of the vectors.
-    """
-    doc_norm = doc_norms(vectors) if norms is None else norms
-    cen_norm = centres.groupBy("cluster_id").agg(F.sum(F.col("weight") * F.col("weight")).alias("cn"))
-    c = _centre_side(centres.select("cluster_id", "term", F.col("weight").alias("cw")))
-    shared = (
-        vectors.join(c, "term")
-        .groupBy("doc_id", "cluster_id")
-        .agg(
-            F.sum((F.col("weight") - F.col("cw")) * (F.col("weight") - F.col("cw"))).alias("s_both"),
-            F.sum(F.col("weight") * F.col("weight")).alias("s_doc"),
-            F.sum(F.col("cw") * F.col("cw")).alias("s_cen"),
-        )
+def centroid_distances(vectors: DataFrame, centres: DataFrame, k: int) -> DataFrame:
+    """``doc_id, cluster_id, sq_distance`` for every document and every cluster 0..k-1."""
+    return distances_to_centres(vectors, centres, k).select(
+        "doc_id", F.posexplode("distances").alias("cluster_id", "sq_distance")
     )
-    clusters = F.explode(F.sequence(F.lit(0), F.lit(k - 1))).alias("cluster_id")
-    every = doc_norm.select("doc_id", "dn", clusters)
-    every = every.join(F.broadcast(cen_norm), "cluster_id", "left").join(shared, ["doc_id", "cluster_id"], "left")
-    dist = (
-        F.coalesce("s_both", F.lit(0.0))
-        + (F.col("dn") - F.coalesce("s_doc", F.lit(0.0)))
-        + (F.coalesce("cn", F.lit(0.0)) - F.coalesce("s_cen", F.lit(0.0)))
+
+
+def nearest_centre(distances: DataFrame) -> DataFrame:
+    """``assign_nearest`` for ``distances_to_centres``, without a shuffle."""
+    ranked = F.transform(
+        "distances", lambda d, j: F.struct(F.round(d, 9).alias("r"), j.cast("int").alias("cluster_id"), d.alias("sq_distance"))
     )
-    return every.select("doc_id", F.col("cluster_id").cast("int").alias("cluster_id"), F.greatest(dist, F.lit(0.0)).alias("sq_distance"))
+    return distances.select("doc_id", F.array_min(ranked).alias("b")).select("doc_id", "b.cluster_id", "b.sq_distance")
 
 
 def assign_nearest(distances: DataFrame) -> DataFrame:
@@ -191,31 +189,51 @@ def update_centroids(vectors: DataFrame, assignment: DataFrame, centres: DataFra
     return sums.unionByName(kept.select("cluster_id", "term", "weight")).filter(F.col("weight") != F.lit(0.0))
 
 
+def saved_centres(spark: SparkSession, state_dir: str, max_iter: int) -> tuple[int, DataFrame] | None:
+    """The last completed update up to ``max_iter`` below ``state_dir``, and its centres."""
+    try:
+        log = spark.read.schema("updates int, path string").parquet(f"{state_dir}/log")
+    except AnalysisException:
+        return None
+    last = log.where(F.col("updates") <= max_iter).orderBy(F.col("updates").desc()).first()
+    return last and (last["updates"], spark.read.parquet(last["path"]))
+
+
+def save_centres(centres: DataFrame, state_dir: str, updates: int) -> DataFrame:
+    """Write ``centres`` and then note them as complete; returns them as written."""
+    path = f"{state_dir}/centres-{updates}-{uuid.uuid4().hex}"
+    centres.write.parquet(path)
+    spark = centres.sparkSession
+    spark.createDataFrame([(updates, path)], "updates int, path string").coalesce(1).write.mode("append").parquet(f"{state_dir}/log")
+    return spark.read.parquet(path)
+
+
 def lloyd(
     vectors: DataFrame,
     seeds: DataFrame,
     k: int = DEFAULT_K,
     max_iter: int = DEFAULT_ITERATIONS,
+    state_dir: str | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Run ``max_iter`` updates and a final assignment.
 
     Returns ``(assignment, centres_used_last)``; the assignment rows are
-    ``doc_id, cluster_id, sq_distance``.
+    ``doc_id, cluster_id, sq_distance``.  The centres are kept below ``state_dir``: a run on the
+    same vectors and seeds that names the folder of a stopped one goes on from its last completed
+    update.  Without it a new folder is used.
     """
     # The vectors are written once bucketed by document: every pass then sums per document and
-    # joins the assignment back on the bucket layout, so only per-document partial sums and
-    # the one-row-per-document assignment move, never the vectors themselves.  The assignment
-    # is checkpointed because the update reads it twice (cluster sizes and sums).
+    # joins the assignment back on that layout, so only the one-row-per-document assignment moves.
+    # The assignment is written because the update reads it twice (cluster sizes and sums).
     spark = vectors.sparkSession
-    vectors, table = bucketed_table(vectors.filter(F.col("weight") != F.lit(0.0)), "text-vectors", "doc_id")
-    norms, norms_table = bucketed_table(doc_norms(vectors), "text-norms", "doc_id")
-    centres = cut_lineage(seed_centres(vectors, seeds))
-    for _ in range(max_iter):
-        assignment = cut_lineage(assign_nearest(centroid_distances(vectors, centres, k, norms)))
-        centres = cut_lineage(update_centroids(vectors, assignment, centres))
-    final = cut_lineage(assign_nearest(centroid_distances(vectors, centres, k, norms)))
+    state_dir = state_dir or scratch_path(spark, "text-kmeans")
+    vectors, table = bucketed_table(vectors, "text-vectors", "doc_id")
+    updates, centres = saved_centres(spark, state_dir, max_iter) or (0, save_centres(seed_centres(vectors, seeds), state_dir, 0))
+    for update in range(updates + 1, max_iter + 1):
+        assignment = materialize(nearest_centre(distances_to_centres(vectors, centres, k)), "assignment")
+        centres = save_centres(update_centroids(vectors, assignment, centres), state_dir, update)
+    final = materialize(nearest_centre(distances_to_centres(vectors, centres, k)), "assignment")
     drop_table(spark, table)
-    drop_table(spark, norms_table)
     return final, centres
 
 
@@ -322,16 +340,19 @@ def run_text_kmeans(
     k: int = DEFAULT_K,
     max_iter: int = DEFAULT_ITERATIONS,
     seed: int = DEFAULT_SEED,
+    state_dir: str | None = None,
 ) -> tuple[DataFrame, DataFrame]:
-    """Documents and the final assignment of a seeded Lloyd run."""
+    """Documents and the final assignment of a seeded Lloyd run; see ``lloyd`` for ``state_dir``."""
     docs = _docs(spark, data_dir)
     vectors = document_vectors(docs, feature)
-    assignment, _ = lloyd(vectors, seed_documents(docs, k, seed), k, max_iter)
+    assignment, _ = lloyd(vectors, seed_documents(docs, k, seed), k, max_iter, state_dir)
     return docs, assignment
 
 
-def text_kmeans_assignments(spark: SparkSession, data_dir: str, max_iter: int = DEFAULT_ITERATIONS) -> DataFrame:
-    _, assignment = run_text_kmeans(spark, data_dir, "tfidf", max_iter=max_iter)
+def text_kmeans_assignments(
+    spark: SparkSession, data_dir: str, max_iter: int = DEFAULT_ITERATIONS, state_dir: str | None = None
+) -> DataFrame:
+    _, assignment = run_text_kmeans(spark, data_dir, "tfidf", max_iter=max_iter, state_dir=state_dir)
     return assignment
 
 
@@ -389,7 +410,7 @@ ks AS (SELECT CAST(range AS INTEGER) AS cluster_id FROM range({k}))
 
 def _vectors_sql(feature: str) -> str:
     if feature == "tfidf":
-        return ",\nvec AS (SELECT doc_id, term, weight FROM tfidf WHERE weight <> 0)"
+        return ",\nvec AS (SELECT doc_id, term, weight FROM tfidf)"
     return ",\nvec AS (SELECT doc_id, term, CAST(tf AS DOUBLE) AS weight FROM tf)"
 
 

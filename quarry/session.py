@@ -56,12 +56,13 @@ def bucketed_table(df: DataFrame, name: str, key: str, buckets: int | None = Non
 
     Scans of a bucketed table report hash partitioning on ``key``, so the repeated joins and
     aggregations on ``key`` of an iterative job reuse this layout instead of shuffling the table
-    again on every pass.  Returns the table and its catalog name (for ``drop_table``).
+    again on every pass.  The rows are dealt to the buckets first, so there is one file for each.
+    Returns the table and its catalog name (for ``drop_table``).
     """
     spark = df.sparkSession
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     table = "quarry_" + "".join(c if c.isalnum() else "_" for c in name) + "_" + uuid.uuid4().hex
-    df.write.bucketBy(n, key).option("path", scratch_path(spark, name)).saveAsTable(table)
+    df.repartition(n, key).write.bucketBy(n, key).option("path", scratch_path(spark, name)).saveAsTable(table)
     return spark.table(table), table
 
 

@@ -1,47 +1 @@
 """Table and file readers, and report writers."""
-
-from quarry.sources.files import (
-    scan_baskets,
-    scan_csv,
-    scan_documents,
-    scan_ratings_csv,
-    scan_survey_csv,
-    scan_user_json,
-)
-from quarry.sources.sinks import (
-    itemset_report_lines,
-    write_cluster_report,
-    write_csv_report,
-    write_itemset_report,
-    write_predictions,
-)
-from quarry.sources.tables import (
-    read_heldout_ratings,
-    read_review_words,
-    read_reviews,
-    read_survey_questions,
-    read_survey_responses,
-    read_table,
-    read_user_profiles,
-)
-
-__all__ = [
-    "itemset_report_lines",
-    "read_heldout_ratings",
-    "read_review_words",
-    "read_reviews",
-    "read_survey_questions",
-    "read_survey_responses",
-    "read_table",
-    "read_user_profiles",
-    "scan_baskets",
-    "scan_csv",
-    "scan_documents",
-    "scan_ratings_csv",
-    "scan_survey_csv",
-    "scan_user_json",
-    "write_cluster_report",
-    "write_csv_report",
-    "write_itemset_report",
-    "write_predictions",
-]

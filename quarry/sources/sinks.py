@@ -20,7 +20,7 @@ def write_csv_report(
     single_file: bool = True,
     columns: Sequence[str] | None = None,
 ) -> None:
-    """Headerless CSV sorted by ``order_by``; fails if ``path`` exists.
+    """Headerless CSV sorted by ``order_by``, outer spaces kept; fails if ``path`` exists.
 
     ``single_file`` is meant for small summary tables (one row per group); it sorts inside
     one partition instead of range-partitioning.  ``columns`` picks the written columns after
@@ -35,7 +35,8 @@ def write_csv_report(
         out = out.orderBy(*order_by)
     if columns:
         out = out.select(*columns)
-    out.write.mode("errorifexists").option("header", False).csv(path)
+    spaces = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    out.write.mode("errorifexists").options(header=False, **spaces).csv(path)
 
 
 def write_predictions(

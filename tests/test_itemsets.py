@@ -154,3 +154,18 @@ def test_review_text_itemsets_match_sql(spark, data_root, folder):
     got = [tuple(r) for r in I.review_text_itemsets(spark, d).collect()]
     assert normalise(got) == normalise(duck(d, I.REVIEW_TEXT_ITEMSETS_SQL))
     assert got
+
+
+def test_rules_follow_from_the_supports(spark):
+    # Baskets made up for the test.
+    baskets = [("a", "b"), ("a", "b", "c"), ("a", "c"), ("b",), ("a", "b", "c")]
+    lines = spark.createDataFrame([(i, w) for i, b in enumerate(baskets) for w in b], "basket_id long, item string")
+    rules = I.association_rules(I.frequent_itemsets(lines, 2), 5, 0.7).collect()
+    found = {("".join(r["antecedent"]), r["consequent"]): (r["support"], r["confidence"], r["lift"]) for r in rules}
+    assert found == {
+        ("a", "b"): (3, 0.75, pytest.approx(0.9375)),
+        ("b", "a"): (3, 0.75, pytest.approx(0.9375)),
+        ("a", "c"): (3, 0.75, pytest.approx(1.25)),
+        ("c", "a"): (3, 1.0, pytest.approx(1.25)),
+        ("bc", "a"): (2, 1.0, pytest.approx(1.25)),
+    }

@@ -9,6 +9,8 @@ from pyspark.sql import Row
 
 from quarry.functions.scalars import annualize
 from quarry.plans import survey
+from quarry.session import scratch_path
+from quarry.sources.sinks import write_csv_report
 from tests.conftest import duck, normalise
 
 CASES = [
@@ -18,6 +20,8 @@ CASES = [
     ("survey_annual_salaries", survey.ANNUAL_SALARIES_SQL),
     ("survey_country_salary_counts", survey.COUNTRY_SALARY_COUNTS_SQL),
     ("survey_ingest", survey.TYPED_SURVEY_SQL),
+    ("survey_salary_by_country_and_role", survey.SALARY_BY_COUNTRY_AND_ROLE_SQL),
+    ("survey_answer_report", survey.ANSWER_REPORT_SQL),
 ]
 
 
@@ -82,6 +86,25 @@ def test_completeness_flags_every_dictionary_column(spark, sf001):
     assert by_name["Respondent"]["answered"] == by_name["Respondent"]["respondents"]
 
 
+def test_completeness_lists_both_missing_and_extra_columns(spark):
+    # An export made up for the test, with a column the dictionary lacks.
+    export = spark.createDataFrame([(1, "Yes", "x"), (2, "NA", None)], "respondent long, open_source string, extra string")
+    questions = spark.createDataFrame([(0, "Respondent"), (1, "OpenSource"), (2, "Gone")], "position int, column_name string")
+    report, unlisted = survey.column_completeness(export, questions)
+    found = {r["column_name"]: (r["present"], r["answered"], r["respondents"]) for r in report.collect()}
+    assert found == {"Respondent": (True, 2, 2), "OpenSource": (True, 1, 2), "Gone": (False, None, 2)}
+    assert [r[0] for r in unlisted.collect()] == ["extra"]
+
+
+def test_written_reports_keep_outer_spaces(spark, sf001):
+    # Labels made up for the test.
+    rows = [(1, "Chile", "5", "Yearly"), (2, "Chile ", "7", "Yearly"), (3, " Chile", "9", "Yearly")]
+    responses = spark.createDataFrame(rows, "respondent long, country string, salary string, salary_type string")
+    path = scratch_path(spark, "report")
+    write_csv_report(survey.salary_stats(responses), path, order_by=["country"], columns=["country", "responses"])
+    assert [r["value"] for r in spark.read.text(path).collect()] == [" Chile,1", "Chile,1", "Chile ,1"]
+
+
 def test_quantile_ranks_within_bound(spark, sf001):
     import math
 

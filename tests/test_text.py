@@ -7,6 +7,7 @@ import os
 import pytest
 
 from quarry.plans import text as T
+from quarry.session import scratch_path
 from tests.conftest import duck, normalise
 
 CASES = [
@@ -49,3 +50,19 @@ def test_hashed_counts_match_mllib_hashing(spark):
             key = (r["doc_id"], int(hasher.indexOf(term)))
             want[key] = want.get(key, 0) + 1
     assert got == sorted((d, f, n) for (d, f), n in want.items())
+
+
+def test_a_document_of_common_terms_is_kept_and_a_stopped_run_goes_on(spark):
+    # Texts made up for the test: "all" is in each of them, so its weight is 0.
+    docs = spark.createDataFrame(
+        [("d0", ["all"])] + [(f"d{i}", ["all", f"t{i % 4}", f"u{i % 7}"]) for i in range(1, 30)], "doc_id string, tokens array<string>"
+    )
+    vectors = T.document_vectors(docs)
+    seeds = T.seed_documents(docs, 3)
+    whole, _ = T.lloyd(vectors, seeds, 3, 6)
+    state = scratch_path(spark, "stopped")
+    T.lloyd(vectors, seeds, 3, 2, state)
+    resumed, _ = T.lloyd(vectors, seeds, 3, 6, state)
+    assert T.saved_centres(spark, state, 99)[0] == 6
+    assert normalise(whole.collect()) == normalise(resumed.collect())
+    assert {r["doc_id"] for r in whole.collect()} == {f"d{i}" for i in range(30)}
