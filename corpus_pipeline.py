@@ -24,7 +24,7 @@ LEAST_SHARE = 0.5
 def without(documents: DataFrame, dropped: DataFrame) -> DataFrame:
     """``documents`` whose id isn't among the ``doc_id`` of ``dropped``; rows without an id stay."""
     ids = dropped.select(F.col("doc_id").alias("dropped_id")).distinct()
-    return documents.join(ids, F.col("doc_id") == F.col("dropped_id"), "left_anti")
+    return documents.join(ids, documents["doc_id"] == ids["dropped_id"], "left_anti")
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -161,13 +161,12 @@ def mix_documents(documents: DataFrame, **options) -> DataFrame:
         .groupBy(F.col("doc_id").alias("copied_id"))
         .agg(F.max("copies").alias("copies"))
     )
-    times = F.coalesce("copies", F.lit(1)).cast("int")
-    return (
-        documents.join(copies, F.col("doc_id") == F.col("copied_id"), "left")
-        .where(times > 0)
-        .withColumn("copy", F.explode(F.array_repeat(F.lit(0), times)))
-        .select(*(documents[c] for c in documents.columns))
+    times = F.coalesce(copies["copies"], F.lit(1)).cast("int")
+    columns = [documents[c] for c in documents.columns]
+    repeated = documents.join(copies, documents["doc_id"] == copies["copied_id"], "left").select(
+        *columns, F.explode(F.array_repeat(F.lit(0), times))
     )
+    return repeated.select(*columns)
 
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
