@@ -33,7 +33,8 @@ from quarry.sources.tables import read_table
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 2
 BLOCK_IDS = 1 << 18
-KNOWN_PIECES = 400_000
+STRETCH = 1024
+KNOWN_PIECES = 2_000_000
 
 COUNTS = np.array([60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1])
 WIDTHS = 60 // COUNTS
@@ -51,22 +52,32 @@ def pack(ids: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     Also returns where each document begins in the words and in the escapes.
     """
     ids = np.asarray(ids, dtype=np.int64)
-    ends = np.cumsum(lengths)
-    left = np.repeat(ends, lengths) - np.arange(len(ids))
-    best, cheapest = np.zeros(len(ids), dtype=np.int8), np.full(len(ids), np.inf, dtype=np.float32)
-    for selector, (count, mark) in enumerate(zip(COUNTS, MARKS, strict=True)):
-        escapes = np.r_[0, np.cumsum(ids >= mark, dtype=np.int32)]
-        in_word = np.full(len(ids), escapes[-1], dtype=np.int32)
-        in_word[: max(0, len(ids) - count + 1)] = escapes[count:]
-        bits = ((in_word - escapes[:-1]) * np.float32(32) + 64) / np.float32(count)
-        better = (bits < cheapest) & (left >= count)
-        best[better], cheapest[better] = selector, bits[better]
-
-    step, at, i = COUNTS[best].tolist(), [], 0
-    while i < len(step):
-        at.append(i)
-        i += step[i]
-    at = np.array(at, dtype=np.int64)
+    n, ends, largest = len(ids), np.cumsum(lengths), ids.max(initial=0)
+    # A word ends with its document, and with each stretch of it, so that all stretches can be cut at once.
+    place = np.arange(n, dtype=np.int32) - np.repeat((ends - lengths).astype(np.int32), lengths)
+    left = np.minimum(np.repeat(np.asarray(lengths, dtype=np.int32), lengths) - place, STRETCH - place % STRETCH)
+    # Bits per id in units that every count divides, with the selector in the last four bits.
+    cheapest = np.full(n, np.iinfo(np.int32).max, dtype=np.int32)
+    for selector, (count, mark) in enumerate(zip(COUNTS.tolist(), MARKS.tolist(), strict=True)):
+        if count > 1 and np.count_nonzero(ids < mark) < n // 10:
+            continue  # too narrow for nearly all ids
+        unit = 840 // count * 16
+        bits = (left < count) * np.int32(1 << 30) + np.int32(64 * unit + selector)
+        if largest >= mark:
+            escapes = np.zeros(n + count, dtype=np.int32)
+            np.cumsum(ids >= mark, out=escapes[1 : n + 1])
+            bits += (escapes[count:] - escapes[:n]) * np.int32(32 * unit) * (left >= count)
+        np.minimum(cheapest, bits, out=cheapest)
+    best = cheapest & 15
+
+    begins_word, steps = np.zeros(n, dtype=bool), COUNTS[best]
+    at = np.flatnonzero(place % STRETCH == 0)
+    end = at + left[at]
+    while len(at):
+        begins_word[at] = True
+        at = at + steps[at]
+        at, end = at[at < end], end[at < end]
+    at = np.flatnonzero(begins_word)
     chosen, escaped = best[at], np.zeros(len(ids), dtype=bool)
     words = chosen.astype(np.uint64) << np.uint64(60)
     for selector, (count, width, mark) in enumerate(zip(COUNTS, WIDTHS, MARKS, strict=True)):
@@ -97,13 +108,14 @@ def unpack(words: np.ndarray, escapes: np.ndarray) -> np.ndarray:
 
 
 class PieceIds(dict):
-    """The ids of text pieces as bytes, looked up once each while there is room.
+    """The ids of words as bytes, looked up once each while there is room.
 
-    Byte-level BPE never joins a space to what stands before it if a word follows, so the ids of a
-    text are those of its pieces, each cut off before such a space.
+    Byte-level BPE never joins a space to what stands before it if a word follows.  So the ids of a
+    text are those of its pieces, each cut off before such a space.  The keys lack that space.
     """
 
-    CUT = re.compile(r"(?= \S)")
+    CUT = re.compile(r" (?=\S)")
+    SPACE_ALONE = re.compile(r" (?!\S)")
 
     def __init__(self, tokenizer_json: str):
         kind = json.loads(tokenizer_json)
@@ -113,14 +125,18 @@ class PieceIds(dict):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True
 
+    def whole(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+
     def __missing__(self, piece: str) -> bytes:
-        ids = np.array(self.tokenizer.encode(piece, add_special_tokens=False).ids, dtype="<u4").tobytes()
+        ids = self.whole(" " + piece)
         if len(self) < KNOWN_PIECES and len(piece) < 64:
             self[piece] = ids
         return ids
 
     def encode(self, text: str) -> bytes:
-        return b"".join(map(self.__getitem__, self.CUT.split(text)))
+        first, *rest = self.CUT.split(text) if self.SPACE_ALONE.search(text) else text.split(" ")
+        return self.whole(first) + b"".join(map(self.__getitem__, rest))
 
 
 @lru_cache(maxsize=1)
