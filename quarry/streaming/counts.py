@@ -38,11 +38,13 @@ def survey_response_counts(stream: DataFrame, table_path: str, checkpoint: str)
     spark = stream.sparkSession
     table = VersionedTable(spark, table_path, COUNTS_SCHEMA)
     counts = stream.filter(is_not_sentinel("salary")).dropDuplicates(["respondent"]).groupBy("country").count()
-    _run(
-        counts.writeStream.outputMode("complete")
-        .foreachBatch(lambda df, bid: table.publish(_with_total(df), bid))
-        .option("checkpointLocation", checkpoint)
-    )
+
+    def publish(df: DataFrame, bid: int) -> None:
+        df = df.persist()  # the total and the countries both read it
+        table.publish(_with_total(df), bid)
+        df.unpersist()
+
+    _run(counts.writeStream.outputMode("complete").foreachBatch(publish).option("checkpointLocation", checkpoint))
     out = table.read()
     if table.latest_version() is None:
         return spark.createDataFrame([(True, "Total", 0)], COUNTS_SCHEMA)

@@ -83,6 +83,16 @@ def test_als_rows_are_the_warm_test_rows(spark, sf001):
     assert all(len(r["factors"]) == 2 and min(r["factors"]) >= 0 for r in facs)
 
 
+def test_factors_depend_on_training_ratings_only(spark):
+    # Ratings made up for the test; the dictionary gives codes to training ids alone.
+    train = spark.createDataFrame([(f"u{i % 7}", f"b{i % 5}", 1.0 + i % 5) for i in range(35)], "user_id string, business_id string, stars double")
+    users, items = als.encode(train)
+    assert sorted(r["user"] for r in users.collect()) == list(range(7))
+    assert sorted(r["item"] for r in items.collect()) == list(range(5))
+    first, again = (sorted(tuple(r) for r in als.factors(als.fit(train)).collect()) for _ in range(2))
+    assert first == again and len(first) == 12
+
+
 def test_top_k_and_grid_and_comparison(spark, sf001):
     k = 3
     recs = als.als_top_k_recommendations(spark, sf001, k=k)

@@ -79,6 +79,15 @@ def test_worked_weights_and_predictions(spark):
     assert high[("u1", "C")] == pytest.approx(3.0)
 
 
+def test_sweep_agrees_with_the_predictor_at_each_size(spark):
+    train, test = _worked_case(spark)
+    rows = {r["n"]: r for r in item_cf.neighbourhood_sweep(train, test, (1, 2, 90)).collect()}
+    for n, row in rows.items():
+        expected = ratings.rmse(item_cf.item_cf_predict(train, test, n=n)).first()
+        assert (row["test_rows"], row["rmse"]) == (5, pytest.approx(expected["rmse"]))
+    assert [n for n, r in sorted(rows.items()) if r["best"]] == [min(rows, key=lambda n: (round(rows[n]["rmse"], 9), n))]
+
+
 def test_one_prediction_per_test_row_in_range(spark, sf001):
     train, test = ratings.load_train_test(spark, sf001)
     preds = item_cf.item_cf_predict(train, test)
