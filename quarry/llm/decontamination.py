@@ -32,6 +32,7 @@ ITEMS_AT_ONCE = 20_000
 WINDOW_SIZES = (5, 8, 12, 18, 27, 40)
 
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
+_SHORT_FACTOR = np.uint32(0x9E3779B1)
 _PLACE_FACTORS = np.array([pow(int(_FACTOR), i, 1 << 64) for i in range(256)], dtype=np.uint64)
 _LETTER = np.zeros(256, dtype=bool)
 _LETTER[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = True
@@ -42,6 +43,10 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ x >> np.uint64(32)
 
 
+def _upper(codes: np.ndarray) -> np.ndarray:
+    return (codes >> np.uint64(32)).astype(np.uint32)
+
+
 def word_codes(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """A 64-bit code for each word of a UTF-8 text, and where it begins and ends in bytes.
 
@@ -70,7 +75,8 @@ def sample_places(size: int, walk: int, sample: int) -> np.ndarray:
 def window_samples(words: np.ndarray, starts: np.ndarray, sizes: tuple[int, ...]) -> Iterator[tuple[int, int, np.ndarray]]:
     """Hashes of every sample of the windows that begin at ``starts``.
 
-    Yields the window size, the number of the sample and a hash per start.  ``words`` must go on
+    Yields the window size, the number of the sample and a hash per start.  ``words`` are the upper
+    halves of codes, which suffice as what agrees is compared in full; they must go on
     for twice the largest size after the last start.
     """
     for walk in range(WALKS):
@@ -80,16 +86,17 @@ def window_samples(words: np.ndarray, starts: np.ndarray, sizes: tuple[int, ...]
         for size in sizes:
             for sample in range(SAMPLES_PER_WALK):
                 number = walk * SAMPLES_PER_WALK + sample
-                hashes[size, number] = np.full(len(starts), number + 1, dtype=np.uint64)
+                hashes[size, number] = np.full(len(starts), number + 1, dtype=np.uint32)
                 for place in sample_places(size, walk, sample):
                     wanted[int(place)].append((size, number))
         for step in range(max(wanted) + 1):
-            word = words[at]
+            word = words.take(at)
             for key in wanted[step]:
-                hashes[key] = hashes[key] * _FACTOR + word
-            at += (word >> np.uint64((step * 7 + walk * 21) % 64) & np.uint64(1)).view(np.int64)
+                hashes[key] *= _SHORT_FACTOR
+                hashes[key] += word
+            at += word >> np.uint32((step * 7 + walk * 5) % 32) & np.uint32(1)
         for (size, number), found in hashes.items():
-            yield size, number, _mixed(found)
+            yield size, number, found
 
 
 def edits_within(item: np.ndarray, words: np.ndarray) -> tuple[int, int]:
@@ -121,6 +128,7 @@ class BenchmarkIndex:
     def __init__(self, items: list[tuple[int, np.ndarray]], similarity: float):
         self.similarity = similarity
         self.words = dict(enumerate(w for _, w in items))
+        self.known_words = {k: set(w.tolist()) for k, w in self.words.items()}
         self.ids = [i for i, _ in items]
         by_size = defaultdict(list)
         for k, (_, words) in enumerate(items):
@@ -130,22 +138,22 @@ class BenchmarkIndex:
         self.samples = {}
         for size, windows in by_size.items():
             starts = np.arange(len(windows)) * 2 * size
-            joined = np.concatenate([np.r_[items[k][1][b : b + size], np.zeros(size, dtype=np.uint64)] for k, b in windows])
+            joined = np.concatenate([np.r_[_upper(items[k][1][b : b + size]), np.zeros(size, dtype=np.uint32)] for k, b in windows])
             for _, number, hashes in window_samples(joined, starts, (size,)):
                 order = np.argsort(hashes)
                 known = np.zeros(1 << 20, dtype=bool)
-                known[hashes >> np.uint64(44)] = True
+                known[hashes >> np.uint32(12)] = True
                 self.samples[size, number] = known, hashes[order], np.array(windows)[order]
 
     def candidates(self, words: np.ndarray, at_once: int = 1 << 15) -> np.ndarray:
         """Rows of an item and the word of a text at which it may begin, each once."""
         found = [np.zeros((0, 2), dtype=np.int64)]
-        padded = np.r_[words, np.zeros(2 * max(self.sizes), dtype=np.uint64)]
+        padded = np.r_[_upper(words), np.zeros(2 * max(self.sizes), dtype=np.uint32)]
         for first in range(0, len(words), at_once):
             starts = np.arange(first, min(first + at_once, len(words)))
             for size, number, hashes in window_samples(padded, starts, self.sizes):
                 known, sorted_hashes, windows = self.samples[size, number]
-                likely = np.flatnonzero(known[hashes >> np.uint64(44)])
+                likely = np.flatnonzero(known[hashes >> np.uint32(12)])
                 low = np.searchsorted(sorted_hashes, hashes[likely])
                 same = np.searchsorted(sorted_hashes, hashes[likely], "right") - low
                 nth = np.arange(same.sum()) - np.repeat(np.cumsum(same) - same, same)
@@ -166,7 +174,10 @@ class BenchmarkIndex:
             text = texts[inside]
             low = max(begin - 2 * allowed, int(np.searchsorted(texts, text)))
             high = min(begin + len(item) + 2 * allowed, int(np.searchsorted(texts, text, "right")))
-            edits, end = edits_within(item, words[low:high])
+            near = words[low:high]
+            if sum(map(self.known_words[k].__contains__, near.tolist())) < len(item) - allowed:
+                continue
+            edits, end = edits_within(item, near)
             if edits <= allowed:
                 found[text, k] = min(found.get((text, k), (edits, low + end)), (edits, low + end))
         return found
