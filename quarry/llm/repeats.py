@@ -59,15 +59,19 @@ def _decompressed(data: bytes, kind: str) -> np.ndarray:
 
 
 def tuple_names(text: np.ndarray) -> np.ndarray:
-    """A 64-bit name for the tuple at each position of ``text`` that has one."""
+    """A 64-bit name for the tuple at each position of ``text`` that has one.
+
+    Sums of 2, 4, 8 and 16 bytes are each made of two of the sums before; a tuple has 16 and 4.
+    """
+    sums, four = text.astype(np.uint64), None
+    for width in (1, 2, 4, 8):
+        four = sums if width == 4 else four
+        sums = sums[:-width] + sums[width:] * _POWERS[width]
     n = len(text) - TUPLE + 1
-    names, wide = np.zeros(n, dtype=np.uint64), text.astype(np.uint64)
-    for i in range(TUPLE):
-        names += wide[i : i + n] * _POWERS[i]
-    return _mixed(names)
+    return _mixed(sums[:n] + four[16 : 16 + n] * _POWERS[16])
 
 
-def sampled(names: np.ndarray, in_document: np.ndarray) -> np.ndarray:
+def sampled(in_document: np.ndarray) -> np.ndarray:
     """Whether each position is sampled, given its place in its document."""
     return np.isin(np.arange(PERIOD), COVER)[in_document % PERIOD]
 
@@ -93,18 +97,20 @@ class Part:
                 sizes = np.diff(self.begins[first : last + 1])
                 in_document = (np.arange(end - begin) - np.repeat(self.begins[first:last] - begin, sizes))[: len(of_chunk)]
                 inside = in_document <= (np.repeat(sizes, sizes)[: len(of_chunk)] - TUPLE)
-                at = np.flatnonzero(sampled(of_chunk, in_document) & inside)
+                at = np.flatnonzero(sampled(in_document) & inside)
                 positions.append(at + begin)
                 names.append(of_chunk[at])
             first = last
         self.positions = np.concatenate([np.zeros(0, dtype=np.int64), *positions])
         self.names = np.concatenate([np.zeros(0, dtype=np.uint64), *names])
-        order = np.argsort(self.names, kind="stable")
+        order = np.argsort(self.names)
         self.positions, self.names = self.positions[order], self.names[order]
 
     def short_names(self, bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The first 32 + ``bits`` bits of all names, each once; which of them each sample has; how often each occurs."""
-        return np.unique(self.names >> np.uint64(32 - bits), return_inverse=True, return_counts=True)
+        short = self.names >> np.uint64(32 - bits)
+        new = np.r_[True, short[1:] != short[:-1]][: len(short)]
+        return short[new], np.cumsum(new) - 1, np.diff(np.r_[np.flatnonzero(new), len(short)])
 
     def keep_repeated(self, bits: int, answers: pd.DataFrame) -> None:
         """Leaves only samples whose name occurs again, here or by the ``answers`` of other parts."""
@@ -128,12 +134,19 @@ class Part:
         before = np.minimum(self.positions - self.begins[document], BEFORE)
         after = np.minimum(self.begins[document + 1] - self.positions, LENGTH)
         padded = np.r_[np.zeros(BEFORE, dtype=np.uint8), self.texts, np.zeros(LENGTH, dtype=np.uint8)]
-        hashes = np.zeros(len(document), dtype=np.uint64)
-        for i in range(AROUND):
-            there = (i >= BEFORE - before) & (i < BEFORE + after)
-            hashes += (padded[self.positions + i] + np.uint64(1)) * there * _POWERS[i]
+        self.windows = np.lib.stride_tricks.sliding_window_view(padded, AROUND)
+        hashes = (before * 64 + after).astype(np.uint64)
+        for i in range(0, len(hashes), 1 << 16):
+            part = slice(i, i + (1 << 16))
+            around = self.windows[self.positions[part]]
+            for row in np.flatnonzero(hashes[part] != BEFORE * 64 + LENGTH):
+                around[row, : BEFORE - before[i + row]] = 0
+                around[row, BEFORE + after[i + row] :] = 0
+            words = around.view("<u8")
+            for k in range(words.shape[1]):
+                hashes[part] = _mixed(hashes[part] + words[:, k] * _POWERS[1])
         self.sample_ids = self.ids[document]
-        order = np.lexsort((self.sample_ids, _mixed(hashes)))
+        order = np.lexsort((self.sample_ids, hashes))
         new = np.r_[True, np.diff(hashes[order]) != 0][: len(order)]
         self.which = np.empty(len(order), dtype=np.int64)
         self.which[order] = np.cumsum(new) - 1
@@ -141,27 +154,31 @@ class Part:
         self.owner = self.sample_ids[self.leaders]
         self.first_place = (BEFORE - before)[self.leaders]
         self.last_place = (after + BEFORE - LENGTH)[self.leaders]
-        self.padded = padded
 
     def around(self, chosen: np.ndarray) -> np.ndarray:
-        return self.padded[self.positions[self.leaders[chosen]][:, None] + np.arange(AROUND)]
+        return self.windows[self.positions[self.leaders[chosen]]]
 
 
 def _earlier(around: np.ndarray, first: np.ndarray, last: np.ndarray, owner: np.ndarray) -> np.ndarray:
     """For each string a word whose bit i is set if its 50 bytes from i on are in an earlier document too."""
     found = np.zeros(len(around), dtype=np.uint32)
     wide = np.zeros(len(around), dtype=np.uint64)
+    columns = np.ascontiguousarray(around.T)
     for i in range(LENGTH):
-        wide += around[:, i] * _POWERS[i]
+        wide += columns[i] * _POWERS[i]
     for place in range(PERIOD):
         rows = np.flatnonzero((first <= place) & (place <= last))
-        order = rows[np.lexsort((owner[rows], wide[rows]))]
-        here = around[order, place : place + LENGTH]
-        new = np.r_[True, (here[1:] != here[:-1]).any(axis=1)][: len(order)]
-        earliest = owner[order][np.flatnonzero(new)][np.cumsum(new) - 1]
-        found[order[owner[order] > earliest]] |= np.uint32(1 << place)
+        order = rows[np.argsort(wide[rows])]
+        new = np.r_[True, np.diff(wide[order]) != 0][: len(order)]
+        # Neighbours with equal sums are compared in full.
+        alike = np.flatnonzero(~new)
+        strings = slice(place, place + LENGTH)
+        new[alike] = (around[order[alike], strings] != around[order[alike - 1], strings]).any(axis=1)
+        if len(order):
+            earliest = np.minimum.reduceat(owner[order], np.flatnonzero(new))[np.cumsum(new) - 1]
+            found[order[owner[order] > earliest]] |= np.uint32(1 << place)
         if place + 1 < PERIOD:
-            wide += around[:, place + LENGTH] * _POWERS[place + LENGTH] - around[:, place] * _POWERS[place]
+            wide += columns[place + LENGTH] * _POWERS[place + LENGTH] - columns[place] * _POWERS[place]
     return found
 
 
@@ -268,11 +285,14 @@ def remove_repeats(documents: DataFrame, id_column: str = "doc_id", text_column:
         for row in answers[answers["bucket"] < 0].itertuples():
             earlier[bucket == -1 - row.bucket] = _decompressed(row.data, "<u4")
         starts = np.zeros(len(part.texts) + 1, dtype=np.int8)
-        all_places = part.sample_ids > part.owner[part.which]
+        # An earlier document here has the whole string, or what the comparison has found.
+        places = (np.int64(2) << part.last_place.clip(-1)) - (np.int64(1) << part.first_place)
+        places = np.where(part.last_place >= part.first_place, places, 0)
+        places = np.where(part.sample_ids > part.owner[part.which], places[part.which], earlier[part.which])
+        hit = np.flatnonzero(places)
+        at, places = part.positions[hit] - BEFORE, places[hit]
         for place in range(PERIOD):
-            lies = (part.first_place <= place) & (place <= part.last_place)
-            hit = (all_places & lies[part.which]) | (earlier[part.which] >> np.uint32(place) & np.uint32(1)).astype(bool)
-            starts[part.positions[hit] - BEFORE + place] = 1
+            starts[at[places >> place & 1 == 1] + place] = 1
         results = []
         for doc_id, begin, end in zip(part.ids.tolist(), part.begins, part.begins[1:], strict=False):
             through = np.cumsum(starts[begin:end], dtype=np.int64)
