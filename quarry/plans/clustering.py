@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.vectors import vector_sq_distance
 from quarry.session import scratch_path
+from quarry.sources.files import scan_user_json
 from quarry.sources.tables import read_user_profiles
 
 DEFAULT_COLS = ("review_count",)
@@ -188,10 +189,16 @@ def _points(spark: SparkSession, data_dir: str, cols: Sequence[str] = DEFAULT_CO
     return feature_vectors(typed_profiles(read_user_profiles(spark, data_dir)), cols)
 
 
-def user_profile_ingest(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
-    """Typed user table, written as Parquet."""
+def user_profile_ingest(
+    spark: SparkSession, data_dir: str, output_path: str | None = None, raw_file: str | None = None
+) -> DataFrame:
+    """Typed user table, written as Parquet.
+
+    With ``raw_file`` the users come from its JSON lines and not from the table.
+    """
     path = output_path or scratch_path(spark, "user-profiles")
-    typed_profiles(read_user_profiles(spark, data_dir)).write.mode("errorifexists").parquet(path)
+    profiles = scan_user_json(spark, raw_file) if raw_file else read_user_profiles(spark, data_dir)
+    typed_profiles(profiles).write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 

@@ -31,6 +31,7 @@ from quarry.functions.text import whitespace_tokens
 from quarry.operators.bitmaps import bits_and, bits_and_all, bits_count, encode_baskets, item_bitmaps
 from quarry.plans.reviews import current_reviews
 from quarry.session import cut_lineage, scratch_path
+from quarry.sources.files import scan_baskets
 from quarry.sources.sinks import write_itemset_report
 from quarry.sources.tables import read_review_words, read_reviews
 
@@ -450,10 +451,17 @@ def sampled_frequent_itemsets(
 
 
 def frequent_itemset_report(
-    spark: SparkSession, data_dir: str, support: int | None = None, output_path: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    support: int | None = None,
+    output_path: str | None = None,
+    raw_file: str | None = None,
 ) -> DataFrame:
-    """Mine all levels and write the text report (one line per size, blank line between)."""
-    lines = _lines(spark, data_dir)
+    """Mine all levels and write the text report (one line per size, blank line between).
+
+    With ``raw_file`` the baskets come from its ``basket_id,word`` lines and not from the table.
+    """
+    lines = basket_lines(scan_baskets(spark, raw_file)) if raw_file else _lines(spark, data_dir)
     sets = frequent_itemsets(lines, _support(lines, support))
     sets = cut_lineage(sets)
     write_itemset_report(sets, output_path or scratch_path(spark, "itemset-report"))

@@ -19,6 +19,7 @@ from quarry.operators.ids import dense_rank_ids
 from quarry.operators.relational import drop_header_rows
 from quarry.plans.reviews import current_reviews
 from quarry.session import materialize, scratch_path
+from quarry.sources.files import scan_ratings_csv
 from quarry.sources.tables import read_heldout_ratings, read_reviews
 
 RATING_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
@@ -170,13 +171,19 @@ def load_train_test(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Data
     return train, test
 
 
-def rating_ingest(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
-    """Write the training, test and quarantine tables; return train and test rows with a split."""
+def rating_ingest(
+    spark: SparkSession, data_dir: str, output_path: str | None = None, raw_test_file: str | None = None
+) -> DataFrame:
+    """Write the training, test and quarantine tables; return train and test rows with a split.
+
+    With ``raw_test_file`` the test lines come from that CSV file and not from the table.
+    """
     base = output_path or scratch_path(spark, "ratings")
-    train, test = load_train_test(spark, data_dir)
+    lines = scan_ratings_csv(spark, raw_test_file) if raw_test_file else read_heldout_ratings(spark, data_dir)
+    train, test = training_ratings(read_reviews(spark, data_dir)), heldout_rows(lines)
     train.write.mode("errorifexists").parquet(f"{base}/train")
     test.write.mode("errorifexists").parquet(f"{base}/test")
-    quarantined_test_lines(read_heldout_ratings(spark, data_dir)).write.mode("errorifexists").parquet(f"{base}/quarantine")
+    quarantined_test_lines(lines).write.mode("errorifexists").parquet(f"{base}/quarantine")
     t = spark.read.parquet(f"{base}/train").select(F.lit("train").alias("split"), "*")
     s = spark.read.parquet(f"{base}/test").select(F.lit("test").alias("split"), "*")
     return t.unionByName(s)
