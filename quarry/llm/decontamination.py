@@ -146,8 +146,8 @@ class BenchmarkIndex:
                 self.samples[size, number] = known, hashes[order], np.array(windows)[order]
 
     def candidates(self, words: np.ndarray, at_once: int = 1 << 15) -> np.ndarray:
-        """Rows of an item and the word of a text at which it may begin, each once."""
-        found = [np.zeros((0, 2), dtype=np.int64)]
+        """Rows of an item, the word at which it may begin and the first word of the window that matched, each once."""
+        found = [np.zeros((0, 3), dtype=np.int64)]
         padded = np.r_[_upper(words), np.zeros(2 * max(self.sizes), dtype=np.uint32)]
         for first in range(0, len(words), at_once):
             starts = np.arange(first, min(first + at_once, len(words)))
@@ -158,7 +158,8 @@ class BenchmarkIndex:
                 same = np.searchsorted(sorted_hashes, hashes[likely], "right") - low
                 nth = np.arange(same.sum()) - np.repeat(np.cumsum(same) - same, same)
                 item, begin = windows[np.repeat(low, same) + nth].T
-                found.append(np.stack([item, np.repeat(starts[likely], same) - begin], axis=1))
+                matched = np.repeat(starts[likely], same)
+                found.append(np.stack([item, matched - begin, matched], axis=1))
         return np.unique(np.concatenate(found), axis=0)
 
     def passages(self, words: np.ndarray, texts: np.ndarray) -> dict[tuple[int, int], tuple[int, int]]:
@@ -167,11 +168,10 @@ class BenchmarkIndex:
         ``words`` are the words of several texts; ``texts`` says which text each belongs to.
         """
         found: dict[tuple[int, int], tuple[int, int]] = {}
-        for k, begin in self.candidates(words).tolist():
+        for k, begin, matched in self.candidates(words).tolist():
             item = self.words[k]
             allowed = int(len(item) * (1 - self.similarity) + 1e-9)
-            inside = min(max(begin, 0), len(words) - 1)
-            text = texts[inside]
+            text = texts[matched]
             low = max(begin - 2 * allowed, int(np.searchsorted(texts, text)))
             high = min(begin + len(item) + 2 * allowed, int(np.searchsorted(texts, text, "right")))
             near = words[low:high]

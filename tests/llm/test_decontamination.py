@@ -2,7 +2,7 @@ import random
 
 import numpy as np
 
-from quarry.llm.decontamination import edits_within, find_benchmark_passages
+from quarry.llm.decontamination import BenchmarkIndex, edits_within, find_benchmark_passages
 
 
 def fewest_edits(item, words):
@@ -44,6 +44,18 @@ def test_changed_passages_are_found_and_clean_documents_are_not(spark):
     assert {d % 10 for d, _ in found} == {0, 1}
 
 
+def test_passages_that_open_a_text_are_found_whatever_stands_before_it():
+    choose = np.random.default_rng(5)
+    items = [(i, choose.integers(1, 1 << 63, 25, dtype=np.uint64)) for i in range(40)]
+    index = BenchmarkIndex(items, 0.8)
+    other = choose.integers(1, 1 << 63, 60, dtype=np.uint64)
+    for k, words in items:
+        text = np.r_[words[3:], other]
+        alone = index.passages(text, np.zeros(len(text), dtype=int))
+        after = index.passages(np.r_[other, text], np.repeat([0, 1], [len(other), len(text)]))
+        assert {(1, k): (edits, end + len(other)) for (_, k), (edits, end) in alone.items()} == after
+
+
 def test_odd_rows(spark, odd_documents, no_documents):
     items = [(1, "quick BROWN fox, jumps over the lazy dog"), (2, None), (3, "the"), (None, "saute par dessus le chien paresseux de"), (5, "word1 and1 word2 and2 word3 and3 word4")]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
