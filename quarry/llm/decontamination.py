@@ -1,13 +1,12 @@
-"""Benchmark items inside training documents, found in spite of a few changed words.
+"""Benchmark items inside training documents, found in spite of changed words.
 
-A window of words is turned into a longer string by a random walk: each step copies the current
-word and, by a coin that step and word decide, moves on or stays.  After an inserted, missing or
-changed word two walks soon meet again, so texts at a small edit distance get strings that differ
-in few places.  Some places of the string are sampled and hashed, several times over; a window and
-an item that agree in any sample are compared exactly, by the edit distance of their words.
+An item is cut into one piece more than the number of edits it may have.  An edit spoils one piece
+at most, so every passage within that number holds a piece unchanged, wherever the edits are.
+Hashes of all pieces are looked up at every word of every document; where one occurs, the item and
+the words around it are compared exactly, by the edit distance of their words.
 
-Windows of the items' sizes begin at every word of every document.  The items are sent to all
-tasks in blocks of bounded size, with one pass over the documents for each block.
+The items are sent to all tasks in blocks of bounded size, with one pass over the documents for
+each block.
 """
 
 from __future__ import annotations
@@ -15,6 +14,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -25,14 +25,10 @@ from quarry.sources.tables import read_table
 
 LEAST_WORDS = 5
 SIMILARITY = 0.8
-WALKS = 2
-SAMPLES_PER_WALK = 5
-PLACES = 4
 ITEMS_AT_ONCE = 20_000
-WINDOW_SIZES = (5, 8, 12, 18, 27, 40)
+KNOWN_BITS = 22
 
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
-_SHORT_FACTOR = np.uint32(0x9E3779B1)
 _PLACE_FACTORS = np.array([pow(int(_FACTOR), i, 1 << 64) for i in range(256)], dtype=np.uint64)
 _LETTER = np.zeros(256, dtype=bool)
 _LETTER[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = True
@@ -43,10 +39,6 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ x >> np.uint64(32)
 
 
-def _upper(codes: np.ndarray) -> np.ndarray:
-    return (codes >> np.uint64(32)).astype(np.uint32)
-
-
 def word_codes(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """A 64-bit code for each word of a UTF-8 text, and where it begins and ends in bytes.
 
@@ -64,39 +56,19 @@ def word_codes(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return _mixed(np.add.reduceat(parts, first[:-1])), begins, ends
 
 
-def sample_places(size: int, walk: int, sample: int) -> np.ndarray:
-    """The places of a window's walk that a sample looks at.
-
-    A walk leaves its window after twice its size on average, so these are before that.
-    """
-    return np.random.default_rng((size, walk, sample)).choice(size * 3 // 2, PLACES, replace=False)
-
+def allowed_edits(size: int, similarity: float) -> int:
+    """How many words of an item of ``size`` words may be changed, left out or added."""
+    return int(size * (1 - similarity) + 1e-9)
 
-def window_samples(words: np.ndarray, starts: np.ndarray, sizes: tuple[int, ...]) -> Iterator[tuple[int, int, np.ndarray]]:
-    """Hashes of every sample of the windows that begin at ``starts``.
 
-    Yields the window size, the number of the sample and a hash per start.  ``words`` are the upper
-    halves of codes, which suffice as what agrees is compared in full; they must go on
-    for twice the largest size after the last start.
-    """
-    for walk in range(WALKS):
-        at = starts.copy()
-        wanted = defaultdict(list)
-        hashes = {}
-        for size in sizes:
-            for sample in range(SAMPLES_PER_WALK):
-                number = walk * SAMPLES_PER_WALK + sample
-                hashes[size, number] = np.full(len(starts), number + 1, dtype=np.uint32)
-                for place in sample_places(size, walk, sample):
-                    wanted[int(place)].append((size, number))
-        for step in range(max(wanted) + 1):
-            word = words.take(at)
-            for key in wanted[step]:
-                hashes[key] *= _SHORT_FACTOR
-                hashes[key] += word
-            at += word >> np.uint32((step * 7 + walk * 5) % 32) & np.uint32(1)
-        for (size, number), found in hashes.items():
-            yield size, number, found
+def run_hashes(words: np.ndarray, sizes: list[int]) -> Iterator[tuple[int, np.ndarray]]:
+    """For each of the ascending ``sizes``, hashes of all runs of so many words."""
+    hashes, done = np.zeros(len(words) + 1, dtype=np.uint64), 0
+    for size in sizes:
+        for last in range(done, min(size, len(words) + 1)):
+            hashes = hashes[:-1] * _FACTOR + words[last:]
+        done = size
+        yield size, _mixed(hashes)
 
 
 def edits_within(item: np.ndarray, words: np.ndarray) -> tuple[int, int]:
@@ -123,57 +95,53 @@ def edits_within(item: np.ndarray, words: np.ndarray) -> tuple[int, int]:
 
 
 class BenchmarkIndex:
-    """Samples of a block of benchmark items, to look up the windows of documents."""
+    """Pieces of a block of benchmark items, to look up the words of documents."""
 
     def __init__(self, items: list[tuple[int, np.ndarray]], similarity: float):
-        self.similarity = similarity
-        self.words = dict(enumerate(w for _, w in items))
-        self.known_words = {k: set(w.tolist()) for k, w in self.words.items()}
         self.ids = [i for i, _ in items]
+        self.words = [w for _, w in items]
+        self.known_words = [set(w.tolist()) for w in self.words]
+        self.allowed = [allowed_edits(len(w), similarity) for w in self.words]
         by_size = defaultdict(list)
-        for k, (_, words) in enumerate(items):
-            size = max(s for s in WINDOW_SIZES if s <= len(words))
-            by_size[size] += [(k, begin) for begin in {0, len(words) - size}]
-        self.sizes = tuple(sorted(by_size))
-        self.samples = {}
-        for size, windows in by_size.items():
-            starts = np.arange(len(windows)) * 2 * size
-            joined = np.concatenate([np.r_[_upper(items[k][1][b : b + size]), np.zeros(size, dtype=np.uint32)] for k, b in windows])
-            for _, number, hashes in window_samples(joined, starts, (size,)):
-                order = np.argsort(hashes)
-                known = np.zeros(1 << 20, dtype=bool)
-                known[hashes >> np.uint32(12)] = True
-                self.samples[size, number] = known, hashes[order], np.array(windows)[order]
-
-    def candidates(self, words: np.ndarray, at_once: int = 1 << 15) -> np.ndarray:
-        """Rows of an item, the word at which it may begin and the first word of the window that matched, each once."""
+        for k, (words, allowed) in enumerate(zip(self.words, self.allowed, strict=True)):
+            cuts = [len(words) * i // (allowed + 1) for i in range(allowed + 2)]
+            for begin, end in pairwise(cuts):
+                by_size[end - begin].append((k, begin))
+        self.pieces = {}
+        for size, pieces in sorted(by_size.items()):
+            joined = np.concatenate([self.words[k][begin : begin + size] for k, begin in pieces])
+            hashes = next(run_hashes(joined, [size]))[1][::size]
+            order = np.argsort(hashes)
+            known = np.zeros(1 << KNOWN_BITS, dtype=bool)
+            known[hashes >> np.uint64(64 - KNOWN_BITS)] = True
+            self.pieces[size] = known, hashes[order], np.array(pieces)[order]
+
+    def candidates(self, words: np.ndarray, texts: np.ndarray) -> np.ndarray:
+        """Rows of a text, an item with a piece in it, and the word at which the item would begin, each once."""
         found = [np.zeros((0, 3), dtype=np.int64)]
-        padded = np.r_[_upper(words), np.zeros(2 * max(self.sizes), dtype=np.uint32)]
-        for first in range(0, len(words), at_once):
-            starts = np.arange(first, min(first + at_once, len(words)))
-            for size, number, hashes in window_samples(padded, starts, self.sizes):
-                known, sorted_hashes, windows = self.samples[size, number]
-                likely = np.flatnonzero(known[hashes >> np.uint32(12)])
-                low = np.searchsorted(sorted_hashes, hashes[likely])
-                same = np.searchsorted(sorted_hashes, hashes[likely], "right") - low
-                nth = np.arange(same.sum()) - np.repeat(np.cumsum(same) - same, same)
-                item, begin = windows[np.repeat(low, same) + nth].T
-                matched = np.repeat(starts[likely], same)
-                found.append(np.stack([item, matched - begin, matched], axis=1))
+        for size, hashes in run_hashes(words, list(self.pieces)):
+            known, sorted_hashes, pieces = self.pieces[size]
+            likely = np.flatnonzero(known[hashes >> np.uint64(64 - KNOWN_BITS)])
+            likely = likely[texts[likely] == texts[likely + size - 1]]
+            low = np.searchsorted(sorted_hashes, hashes[likely])
+            same = np.searchsorted(sorted_hashes, hashes[likely], "right") - low
+            nth = np.arange(same.sum()) - np.repeat(np.cumsum(same) - same, same)
+            item, begin = pieces[np.repeat(low, same) + nth].T
+            at = np.repeat(likely, same)
+            found.append(np.stack([texts[at], item, at - begin], axis=1))
         return np.unique(np.concatenate(found), axis=0)
 
     def passages(self, words: np.ndarray, texts: np.ndarray) -> dict[tuple[int, int], tuple[int, int]]:
         """For each text and item that it holds: the fewest edits, and the word after the passage.
 
-        ``words`` are the words of several texts; ``texts`` says which text each belongs to.
+        ``words`` are the words of several texts; ``texts`` says which text each belongs to, in
+        ascending order.
         """
         found: dict[tuple[int, int], tuple[int, int]] = {}
-        for k, begin, matched in self.candidates(words).tolist():
-            item = self.words[k]
-            allowed = int(len(item) * (1 - self.similarity) + 1e-9)
-            text = texts[matched]
-            low = max(begin - 2 * allowed, int(np.searchsorted(texts, text)))
-            high = min(begin + len(item) + 2 * allowed, int(np.searchsorted(texts, text, "right")))
+        for text, k, begin in self.candidates(words, texts).tolist():
+            item, allowed = self.words[k], self.allowed[k]
+            low = max(begin - allowed, int(np.searchsorted(texts, text)))
+            high = min(begin + len(item) + allowed, int(np.searchsorted(texts, text, "right")))
             near = words[low:high]
             if sum(map(self.known_words[k].__contains__, near.tolist())) < len(item) - allowed:
                 continue

@@ -56,6 +56,21 @@ def test_passages_that_open_a_text_are_found_whatever_stands_before_it():
         assert {(1, k): (edits, end + len(other)) for (_, k), (edits, end) in alone.items()} == after
 
 
+def test_every_passage_within_the_accepted_edits_is_found():
+    choose = np.random.default_rng(6)
+    for size in (5, 9, 14, 25, 40, 59, 200):
+        items = [(i, choose.integers(1, 1 << 63, size, dtype=np.uint64)) for i in range(60)]
+        index, allowed = BenchmarkIndex(items, 0.8), size // 5
+        around = choose.integers(1, 1 << 63, 50, dtype=np.uint64)
+        near_ends = np.r_[:allowed, size - allowed : size]
+        for k, words in items:
+            for places in (np.arange(size), near_ends):
+                changed = words.copy()
+                changed[choose.choice(places, allowed, replace=False)] = 7
+                text = np.r_[around, changed, around]
+                assert (0, k) in index.passages(text, np.zeros(len(text), dtype=int))
+
+
 def test_odd_rows(spark, odd_documents, no_documents):
     items = [(1, "quick BROWN fox, jumps over the lazy dog"), (2, None), (3, "the"), (None, "saute par dessus le chien paresseux de"), (5, "word1 and1 word2 and2 word3 and3 word4")]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
