@@ -33,6 +33,16 @@ _PLACE_FACTORS = np.array([pow(int(_FACTOR), i, 1 << 64) for i in range(256)], d
 _LETTER = np.zeros(256, dtype=bool)
 _LETTER[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = True
 
+#: First and last code points of scripts written without spaces: Thai and Lao, Myanmar, Khmer, kana,
+#: Han with its extensions.
+_UNSPACED = ((0xE00, 0xEFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x3005, 0x3007), (0x3040, 0x30FF), (0x3400, 0x9FFF), (0xF900, 0xFAFF), (0x20000, 0x3FFFF))
+#: The punctuation used with them.
+_PUNCTUATION = ((0x3000, 0x3004), (0x3008, 0x303F), (0x30FB, 0x30FB), (0xFF00, 0xFF0F), (0xFF1A, 0xFF20), (0xFF3B, 0xFF40), (0xFF5B, 0xFF65))
+
+
+def _within(points: np.ndarray, ranges: tuple[tuple[int, int], ...]) -> np.ndarray:
+    return np.logical_or.reduce([(points >= first) & (points <= last) for first, last in ranges])
+
 
 def _mixed(x: np.ndarray) -> np.ndarray:
     x = (x ^ x >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
@@ -42,12 +52,27 @@ def _mixed(x: np.ndarray) -> np.ndarray:
 def word_codes(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """A 64-bit code for each word of a UTF-8 text, and where it begins and ends in bytes.
 
-    Words are runs of letters and digits; all characters beyond ASCII count as letters.
+    Words are runs of letters and digits; characters beyond ASCII count as letters.  In scripts
+    written without spaces every character is a word, and their punctuation is none.
     """
     b = np.frombuffer(text.lower(), dtype=np.uint8)
     letters = _LETTER[b]
-    edges = np.flatnonzero(np.diff(np.r_[False, letters, False]))
-    begins, ends = edges[::2], edges[1::2]
+    cut = np.zeros(len(b) + 1, dtype=bool)
+    leads = np.flatnonzero(b >= 0xE0)
+    if len(leads):
+        length = 3 + (b[leads] >= 0xF0)
+        points = np.zeros(len(leads), dtype=np.int64)
+        for i in range(4):
+            here = length > i
+            points[here] = points[here] << 6 | b[leads[here] + i] & (0x3F if i else 0x0F)
+        marks = _within(points, _PUNCTUATION)
+        for i in range(3):
+            letters[leads[marks] + i] = False
+        single = _within(points, _UNSPACED) & ~marks
+        cut[leads[single]] = cut[leads[single] + length[single]] = True
+    inside = np.r_[False, letters, False]
+    begins = np.flatnonzero(inside[1:-1] & (~inside[:-2] | cut[:-1]))
+    ends = np.flatnonzero(inside[1:-1] & (~inside[2:] | cut[1:])) + 1
     if not len(begins):
         return np.zeros(0, dtype=np.uint64), begins, ends
     first = np.r_[0, np.cumsum(ends - begins)]

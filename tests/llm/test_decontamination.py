@@ -2,7 +2,7 @@ import random
 
 import numpy as np
 
-from quarry.llm.decontamination import BenchmarkIndex, edits_within, find_benchmark_passages
+from quarry.llm.decontamination import BenchmarkIndex, edits_within, find_benchmark_passages, word_codes
 
 
 def fewest_edits(item, words):
@@ -71,6 +71,17 @@ def test_every_passage_within_the_accepted_edits_is_found():
                 assert (0, k) in index.passages(text, np.zeros(len(text), dtype=int))
 
 
+def test_scripts_without_spaces_are_split_into_characters(spark):
+    text = "été 東京、𠀀ไทย x。y".encode()
+    _, begins, ends = word_codes(text)
+    assert [text[a:b].decode() for a, b in zip(begins, ends, strict=True)] == ["été", "東", "京", "𠀀", "ไ", "ท", "ย", "x", "y"]
+    items = [(1, "日本で一番高い山は富士山です。"), (2, "แม่น้ำที่ยาวที่สุดในโลก")]
+    texts = [(1, "質問:日本で一番高い山は、富士山だ。答えを書きなさい。"), (2, "คำถาม แม่น้ำที่ยาวที่สุดในโลกคือ"), (3, "今日は天気がいいので散歩に行きました。")]
+    documents = spark.createDataFrame(texts, "doc_id long, text string")
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in find_benchmark_passages(documents, benchmark).collect()} == {(1, 1), (2, 2)}
+
+
 def test_odd_rows(spark, odd_documents, no_documents):
     items = [(1, "quick BROWN fox, jumps over the lazy dog"), (2, None), (3, "the"), (None, "saute par dessus le chien paresseux de"), (5, "word1 and1 word2 and2 word3 and3 word4")]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
