@@ -24,7 +24,7 @@ ASSIGNMENT = re.compile(
 ACCESS_KEY = re.compile("AKIA[A-Z0-9]{16,}")
 HEX_STRING = re.compile("[0-9a-f]{24,}")
 CREDENTIAL = re.compile(
-    r"""\b(?:password|passphrase|passwd|passcode|pwd|secret|credentials?|token|api[_ -]?key|access[_ -]?key|private[_ -]?key)"""
+    r"""(?<![A-Za-z0-9])(?:password|passphrase|passwd|passcode|pwd|secret|credentials?|token|api[_ -]?key|access[_ -]?key|private[_ -]?key)"""
     r"""["']?(?:\s*[:=]+>?\s*|\s+(?:is|was)\s+)["'`]?([^\s"'`<>]{6,128})""",
     re.ASCII | re.IGNORECASE,
 )
