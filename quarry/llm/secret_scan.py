@@ -25,7 +25,7 @@ ACCESS_KEY = re.compile("AKIA[A-Z0-9]{16,}")
 HEX_STRING = re.compile("[0-9a-f]{24,}")
 CREDENTIAL = re.compile(
     r"""(?<![A-Za-z0-9])(?:password|passphrase|passwd|passcode|pwd|secret|credentials?|token|api[_ -]?key|access[_ -]?key|private[_ -]?key)"""
-    r"""["']?(?:\s*[:=]+>?\s*|\s+(?:is|was)\s+)["'`]?([^\s"'`<>]{6,128})""",
+    r"""["']?(?:\s*[:=]+>?\s*|\s+(?:is|was)\s+)["'`]?([^\s"'`<>]{6,})""",
     re.ASCII | re.IGNORECASE,
 )
 
@@ -47,7 +47,10 @@ DATE = re.compile(
     r"(?:19|20)\d\d(?:[-/.]?(?:0[1-9]|1[0-2])[-/.]?(?:0[1-9]|[12]\d|3[01]))?"
     r"|(?:0[1-9]|[12]\d|3[01])[-/.]?(?:0[1-9]|1[0-2])[-/.]?(?:19|20)?\d\d"
 )
-REPEAT = re.compile(r"(.{1,8}?)\1+", re.DOTALL)
+LONGEST_UNIT = 8  # characters of a repeated part
+LONGEST_WORD = 40
+#: Ends of a repeat that are tried one by one, besides its last, so that long values take time in proportion.
+REPEAT_ENDS = 128
 
 
 def _characters(text: str) -> float:
@@ -61,28 +64,35 @@ def guess_cost(value: str, words: dict[str, int] | None = None) -> float:
     """log10 of the guesses that find ``value``, in the cheapest way to cut it into parts.
 
     ``words`` ranks known words from 1.  Random characters are charged for the kinds that the whole
-    value has, the other parts by how many of their sort there are.
+    value has, the other parts by how many of their sort there are.  Words of over ``LONGEST_WORD``
+    letters aren't looked up.
     """
     words = WORD_RANKS if words is None else words
     lower, n = value.lower(), len(value)
-    longest = max(map(len, words), default=0)
     per_character = _characters(value) / max(n, 1)
     cost = [0.0] + [math.inf] * n
+    same_until = [0] * (LONGEST_UNIT + 1)  # by unit length: up to where each character recurs a unit later
 
     def reach(begin: int, end: int, guesses: float) -> None:
         cost[end] = min(cost[end], cost[begin] + math.log10(guesses))
 
     for i in range(n):
         cost[i + 1] = min(cost[i + 1], cost[i] + per_character)
-        for end in range(i + 3, min(n, i + longest) + 1):
+        for end in range(i + 3, min(n, i + LONGEST_WORD) + 1):
             if rank := words.get(lower[i:end]):
                 reach(i, end, (rank + 1) * (1 if value[i:end].islower() else 4))
         if date := DATE.match(value, i):
             reach(i, date.end(), 120 if date.end() - i == 4 else 120 * 366 * 4)
-        if repeat := REPEAT.match(value, i):
-            unit = repeat[1]
-            for end in range(i + 2 * len(unit), repeat.end() + 1, len(unit)):
-                cost[end] = min(cost[end], cost[i] + len(unit) * per_character + math.log10((end - i) // len(unit)))
+        for unit in range(1, LONGEST_UNIT + 1):
+            until = max(same_until[unit], i)
+            while until + unit < n and value[until] == value[until + unit]:
+                until += 1
+            same_until[unit] = until
+            if until - i >= unit:
+                last = i + ((until - i) // unit + 1) * unit
+                for end in (*range(i + 2 * unit, min(last, i + REPEAT_ENDS), unit), last):
+                    cost[end] = min(cost[end], cost[i] + unit * per_character + math.log10((end - i) // unit))
+                break
         for row in KEY_ROWS:
             for keys in (row, row[::-1]):
                 if (at := keys.find(lower[i])) >= 0:
@@ -100,9 +110,9 @@ WORD_RANKS = {word: rank for rank, word in enumerate(PASSWORD_WORDS, start=1)}
 def find_secrets(text: str | None, least_cost: float = 8.0) -> list[tuple[str, int, int, float]]:
     """Kind, start, end (exclusive, in code points) and log10 of the guesses of each secret in a text."""
     text = text or ""
-    found = [("assign", *m.span(), guess_cost(m[2][:128])) for m in ASSIGNMENT.finditer(text) if len(m[2]) >= 6]
+    found = [("assign", *m.span(), guess_cost(m[2])) for m in ASSIGNMENT.finditer(text) if len(m[2]) >= 6]
     for kind, pattern in (("access", ACCESS_KEY), ("hex", HEX_STRING)):
-        found += [(kind, *m.span(), guess_cost(m[0][:128])) for m in pattern.finditer(text)]
+        found += [(kind, *m.span(), guess_cost(m[0])) for m in pattern.finditer(text)]
     for m in CREDENTIAL.finditer(text):
         if (cost := guess_cost(m[1].rstrip(".,;:!?)"))) >= least_cost:
             found.append(("guess", m.start(1), m.start(1) + len(m[1].rstrip(".,;:!?)")), cost))
@@ -117,7 +127,7 @@ def scan_secrets(
     Returns ``doc_id`` and ``spans``: ``kind`` (``assign``, ``access``, ``hex``, or ``guess`` for a
     value beside a credential word that takes at least 10 to the power of ``least_cost`` guesses),
     ``start`` and ``end`` in code points, and ``cost``, the power of ten of the guesses for the
-    value (its first 128 characters).  Null and empty texts have none.  Spans of different kinds may overlap.
+    value.  Null and empty texts have none.  Spans of different kinds may overlap.
     """
 
     @F.pandas_udf("array<struct<kind: string, start: int, end: int, cost: double>>")
