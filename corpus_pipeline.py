@@ -6,6 +6,8 @@ folder of the input tables.  All but the last return documents with the columns
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,26 +23,43 @@ from quarry.sources.tables import read_table
 LEAST_SHARE = 0.5
 
 
-def without(documents: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``documents`` whose id isn't among the ``doc_id`` of ``dropped``; rows without an id stay."""
-    ids = dropped.select(F.col("doc_id").alias("dropped_id")).distinct()
-    return documents.join(ids, documents["doc_id"] == ids["dropped_id"], "left_anti")
+def with_row_keys(documents: DataFrame) -> tuple[DataFrame, str]:
+    """``documents`` with a number of its own for every row, written so that it stays, and that column's name.
+
+    Ids may be missing or repeated, so they don't tell rows apart.
+    """
+    key = f"row_{uuid.uuid4().hex}"
+    return materialize(documents.withColumn(key, F.monotonically_increasing_id()), "keyed-documents"), key
+
+
+def without(keyed: DataFrame, key: str, dropped: DataFrame) -> DataFrame:
+    """``keyed`` without its key column and the rows whose key is among the ``doc_id`` of ``dropped``."""
+    keys = dropped.select(F.col("doc_id").alias(f"dropped_{key}")).distinct()
+    return keyed.join(keys, keyed[key] == keys[f"dropped_{key}"], "left_anti").drop(key)
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents without letters, and those without a main language."""
-    languages = identify_languages(docs)
-    return without(docs, languages.where((F.col("lang_pred") == UNKNOWN) | (F.col("score") < LEAST_SHARE)))
+    keyed, key = with_row_keys(docs)
+    languages = identify_languages(keyed, id_column=key)
+    return without(keyed, key, languages.where((F.col("lang_pred") == UNKNOWN) | (F.col("score") < LEAST_SHARE)))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near duplicates."""
-    return without(docs, near_duplicates(docs).where("doc_id != component_id"))
+    """Keeps one document of each group of near duplicates, one with the smallest id."""
+    keyed, key = with_row_keys(docs)
+    groups = near_duplicates(keyed, id_column=key).select(F.col("doc_id").alias("row"), F.col("component_id").alias("group"))
+    ids = keyed.select(F.col(key).alias("row"), F.struct(F.col("doc_id").isNull(), "doc_id", key).alias("order"))
+    members = materialize(groups.join(ids, "row"), "near-duplicates")
+    first = members.groupBy("group").agg(F.min("order")[key].alias("first"))
+    return without(keyed, key, members.join(first, "group").where("row != first").select(F.col("row").alias("doc_id")))
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that hold a passage like an item of the benchmark."""
-    return without(docs, find_benchmark_passages(docs, read_table(spark, sf_dir, "benchmark", ("item_id", "text"))))
+    keyed, key = with_row_keys(docs)
+    benchmark = read_table(spark, sf_dir, "benchmark", ("item_id", "text"))
+    return without(keyed, key, find_benchmark_passages(keyed, benchmark, id_column=key))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

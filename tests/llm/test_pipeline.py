@@ -24,3 +24,15 @@ def test_texts_without_letters_and_copies_go(spark, odd_documents, sf0001):
     assert {r.doc_id for r in identified.collect()} == {None, 1, 2, 6, 7, 10}
     single = corpus_pipeline.drop_near_duplicates(spark, identified, sf0001)
     assert single.where(F.col("doc_id").isin(1, 2)).count() == 1
+
+
+def test_rows_without_an_id_or_with_a_repeated_one_are_told_apart(spark, sf0001):
+    text = "the quick brown fox jumps over the lazy dog near the old river bank"
+    item = read_table(spark, sf0001, "benchmark").first()["text"]
+    rows = [(1, text), (1, text), (None, text), (None, text), (None, item), (None, "12345 !!"), (None, "12345 !!")]
+    docs = spark.createDataFrame([(*r, "en") for r in rows], "doc_id long, text string, lang string")
+    identified = corpus_pipeline.keep_identified_languages(spark, docs, sf0001)
+    assert sorted(r.text for r in identified.collect()) == sorted([text] * 4 + [item])
+    single = corpus_pipeline.drop_near_duplicates(spark, identified, sf0001)
+    assert {(r.doc_id, r.text) for r in single.collect()} == {(1, text), (None, item)} and single.count() == 2
+    assert [r.text for r in corpus_pipeline.drop_benchmark_passages(spark, single, sf0001).collect()] == [text]
