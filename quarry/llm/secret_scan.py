@@ -4,18 +4,21 @@ Assignments to credential words, cloud access keys and long hexadecimal strings
 form.  A wider set of credential words ("the password is ...", "pwd: ...") also turns up ordinary
 words, so their values are weighed: a value is cut into words, dates, repeats, keyboard walks and
 remaining characters in the way that takes the fewest guesses, and counts as a secret if even that
-way takes many.
+way takes many.  The words are those that stand in most documents, besides some common in passwords.
 """
 
 from __future__ import annotations
 
 import math
 import re
+from collections import Counter
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.session import materialize
 from quarry.sources.tables import read_table
 
 ASSIGNMENT = re.compile(
@@ -49,6 +52,9 @@ DATE = re.compile(
 )
 LONGEST_UNIT = 8  # characters of a repeated part
 LONGEST_WORD = 40
+VOCABULARY_SIZE = 100_000
+#: Letters between spaces and punctuation; pieces of keys, addresses and names in code are none.
+WORD = re.compile(r"(?<![^\s\"'(\[«“‘¿¡])[^\W\d_]{3,40}(?=[.,;:!?)\]\"'»”’]*(?:\s|$))")
 #: Ends of a repeat that are tried one by one, besides its last, so that long values take time in proportion.
 REPEAT_ENDS = 128
 
@@ -107,14 +113,48 @@ def guess_cost(value: str, words: dict[str, int] | None = None) -> float:
 WORD_RANKS = {word: rank for rank, word in enumerate(PASSWORD_WORDS, start=1)}
 
 
-def find_secrets(text: str | None, least_cost: float = 8.0) -> list[tuple[str, int, int, float]]:
-    """Kind, start, end (exclusive, in code points) and log10 of the guesses of each secret in a text."""
+def common_words(documents: DataFrame, text_column: str = "text", size: int = VOCABULARY_SIZE) -> dict[str, int]:
+    """Ranks, from 1, of the words that stand in most ``documents``, and of those common in passwords.
+
+    At most ``size`` words of the documents are ranked; of those in equally many documents, all or
+    none.  Values beside credential words aren't counted, so that no secret becomes a word.
+    """
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = Counter()
+            for text in batch["text"]:
+                found.update(set(WORD.findall(CREDENTIAL.sub(" ", text).lower())))
+            if found:
+                yield pd.DataFrame({"word": list(found.keys()), "n": list(found.values())})
+
+    texts = documents.select(F.col(text_column).alias("text")).where("text IS NOT NULL")
+    counted = texts.mapInPandas(count, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
+    counted = materialize(counted, "word-counts")
+    least, ranked = 1, 0
+    for n, words in sorted(map(tuple, counted.groupBy("n").count().collect()), reverse=True):
+        ranked += words
+        if ranked > size:
+            least = n + 1
+            break
+    rows = sorted(counted.where(F.col("n") >= least).collect(), key=lambda row: (-row["n"], row["word"]))
+    ranks = {row["word"]: rank for rank, row in enumerate(rows, start=1)}
+    return ranks | {word: min(rank, ranks.get(word, rank)) for word, rank in WORD_RANKS.items()}
+
+
+def find_secrets(
+    text: str | None, least_cost: float = 8.0, words: dict[str, int] | None = None
+) -> list[tuple[str, int, int, float]]:
+    """Kind, start, end (exclusive, in code points) and log10 of the guesses of each secret in a text.
+
+    ``words`` ranks known words from 1.
+    """
     text = text or ""
-    found = [("assign", *m.span(), guess_cost(m[2])) for m in ASSIGNMENT.finditer(text) if len(m[2]) >= 6]
+    found = [("assign", *m.span(), guess_cost(m[2], words)) for m in ASSIGNMENT.finditer(text) if len(m[2]) >= 6]
     for kind, pattern in (("access", ACCESS_KEY), ("hex", HEX_STRING)):
-        found += [(kind, *m.span(), guess_cost(m[0])) for m in pattern.finditer(text)]
+        found += [(kind, *m.span(), guess_cost(m[0], words)) for m in pattern.finditer(text)]
     for m in CREDENTIAL.finditer(text):
-        if (cost := guess_cost(m[1].rstrip(".,;:!?)"))) >= least_cost:
+        if (cost := guess_cost(m[1].rstrip(".,;:!?)"), words)) >= least_cost:
             found.append(("guess", m.start(1), m.start(1) + len(m[1].rstrip(".,;:!?)")), cost))
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
@@ -127,13 +167,16 @@ def scan_secrets(
     Returns ``doc_id`` and ``spans``: ``kind`` (``assign``, ``access``, ``hex``, or ``guess`` for a
     value beside a credential word that takes at least 10 to the power of ``least_cost`` guesses),
     ``start`` and ``end`` in code points, and ``cost``, the power of ten of the guesses for the
-    value.  Null and empty texts have none.  Spans of different kinds may overlap.
+    value.  Known words are learned from all ``documents``.  Null and empty texts have no spans.  Spans
+    of different kinds may overlap.
     """
 
+    words = documents.sparkSession.sparkContext.broadcast(common_words(documents, text_column))
+
     @F.pandas_udf("array<struct<kind: string, start: int, end: int, cost: double>>")
     def spans(texts: pd.Series) -> pd.Series:
         names = ("kind", "start", "end", "cost")
-        return pd.Series([[dict(zip(names, s, strict=True)) for s in find_secrets(t, least_cost)] for t in texts], dtype=object)
+        return pd.Series([[dict(zip(names, s, strict=True)) for s in find_secrets(t, least_cost, words.value)] for t in texts], dtype=object)
 
     return documents.select(F.col(id_column).alias("doc_id"), spans(F.col(text_column)).alias("spans"))
 
