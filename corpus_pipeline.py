@@ -12,16 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.decontamination import find_benchmark_passages
-from quarry.llm.language import UNKNOWN, identify_languages
+from quarry.llm.language import UNKNOWN, held_out, identify_languages
 from quarry.llm.mixing import mix_documents
 from quarry.llm.simhash import near_duplicates
 from quarry.llm.token_files import corpus_token_index
 from quarry.session import materialize
 from quarry.sources.tables import read_table
 
-#: Share of a document's text that its main language has at least.
-LEAST_SHARE = 0.5
-
 
 def with_row_keys(documents: DataFrame) -> tuple[DataFrame, str]:
     """``documents`` with a number of its own for every row, written so that it stays, and that column's name.
@@ -39,10 +36,11 @@ def without(keyed: DataFrame, key: str, dropped: DataFrame) -> DataFrame:
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents without letters, and those without a main language."""
+    """Drops documents without an identifiable language; all stay if no labelled text is there to learn from."""
     keyed, key = with_row_keys(docs)
-    languages = identify_languages(keyed, id_column=key)
-    return without(keyed, key, languages.where((F.col("lang_pred") == UNKNOWN) | (F.col("score") < LEAST_SHARE)))
+    if keyed.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}") & ~held_out(F.col(key))).isEmpty():
+        return keyed.drop(key)
+    return without(keyed, key, identify_languages(keyed, id_column=key).where(F.col("lang_pred") == UNKNOWN))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

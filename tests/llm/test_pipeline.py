@@ -36,3 +36,13 @@ def test_rows_without_an_id_or_with_a_repeated_one_are_told_apart(spark, sf0001)
     single = corpus_pipeline.drop_near_duplicates(spark, identified, sf0001)
     assert {(r.doc_id, r.text) for r in single.collect()} == {(1, text), (None, item)} and single.count() == 2
     assert [r.text for r in corpus_pipeline.drop_benchmark_passages(spark, single, sf0001).collect()] == [text]
+
+
+def test_documents_in_several_languages_and_unlabelled_ones_stay(spark, sf0001):
+    docs = read_table(spark, sf0001, "documents").select("doc_id", "text", "lang")
+    long = docs.where("length(text) > 2000").groupBy("lang").agg(F.min(F.substring("text", 1, 2000)).alias("text"))
+    parallel = long.agg(F.lit(-1).cast("long").alias("doc_id"), F.concat_ws(" ", F.collect_list("text")).alias("text"), F.lit(None).cast("string").alias("lang"))
+    kept = corpus_pipeline.keep_identified_languages(spark, docs.union(parallel), sf0001)
+    assert kept.where("doc_id = -1").count() == 1
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    assert corpus_pipeline.keep_identified_languages(spark, unlabelled, sf0001).count() == docs.count()
