@@ -17,11 +17,13 @@ import json
 import os
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -34,7 +36,8 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 2
 BLOCK_IDS = 1 << 18
 STRETCH = 1024
-KNOWN_PIECES = 2_000_000
+KNOWN_PIECES = 400_000
+HELD_CHARACTERS = 1 << 23
 
 COUNTS = np.array([60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1])
 WIDTHS = 60 // COUNTS
@@ -107,11 +110,14 @@ def unpack(words: np.ndarray, escapes: np.ndarray) -> np.ndarray:
     return ids
 
 
-class PieceIds(dict):
-    """The ids of words as bytes, looked up once each while there is room.
+class PieceIds:
+    """Encodes texts by way of their words, each looked up or encoded once for many texts.
 
     Byte-level BPE never joins a space to what stands before it if a word follows.  So the ids of a
-    text are those of its pieces, each cut off before such a space.  The keys lack that space.
+    text are those of its pieces, each cut off before such a space.  New pieces are encoded
+    together, and their ids told apart by the bytes that each token stands for.  Pieces that keep
+    coming back stay known: those of the last ``KNOWN_PIECES`` new ones, and those used since then.
+    Texts that hold a special token are encoded whole, as the tokenizer finds those first.
     """
 
     CUT = re.compile(r" (?=\S)")
@@ -123,20 +129,77 @@ class PieceIds(dict):
         if kind["normalizer"] or splits.get("type") != "ByteLevel" or splits["add_prefix_space"] or not splits["use_regex"]:
             raise ValueError("a byte-level BPE tokenizer without normalisation is needed")
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True
+        special = [re.escape(t["content"]) for t in kind["added_tokens"]]
+        self.special = re.compile("|".join(special) or r"(?!)")
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
+        self.n_bytes = np.zeros(max(vocabulary.values()) + 1, dtype=np.int64)
+        self.n_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
+        self.known, self.known_before = {}, {}
+        self.beginning = lru_cache(maxsize=1 << 16)(self.whole)
 
     def whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
 
-    def __missing__(self, piece: str) -> bytes:
-        ids = self.whole(" " + piece)
-        if len(self) < KNOWN_PIECES and len(piece) < 64:
-            self[piece] = ids
-        return ids
-
-    def encode(self, text: str) -> bytes:
-        first, *rest = self.CUT.split(text) if self.SPACE_ALONE.search(text) else text.split(" ")
-        return self.whole(first) + b"".join(map(self.__getitem__, rest))
+    def together(self, pieces: list[str]) -> list[bytes]:
+        """The ids of every one of ``pieces``, each after a space."""
+        texts = [" " + " ".join(pieces[at : at + 1000]) for at in range(0, len(pieces), 1000)]
+        encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        ids = np.concatenate([np.array(e.ids, dtype="<u4") for e in encoded])
+        token_ends = np.cumsum(self.n_bytes[ids])
+        ends = np.cumsum([len(piece.encode()) + 1 for piece in pieces])
+        cuts = np.searchsorted(token_ends, ends) + 1
+        if len(ids) < cuts[-1] or (token_ends[cuts - 1] != ends).any():
+            return [self.whole(" " + piece) for piece in pieces]
+        cuts, ids = (4 * cuts).tolist(), ids.tobytes()
+        return [ids[begin:end] for begin, end in zip([0, *cuts], cuts, strict=False)]
+
+    def look_up(self, pieces: list[str]) -> list[bytes]:
+        """The ids of every one of these different ``pieces``, each after a space."""
+        found = [self.known.get(piece) or self.known_before.get(piece) for piece in pieces]
+        new = [at for at, ids in enumerate(found) if ids is None]
+        if new:
+            for at, ids in zip(new, self.together([pieces[at] for at in new]), strict=True):
+                found[at] = ids
+        self.known.update(zip(pieces, found, strict=True))
+        if len(self.known) > KNOWN_PIECES:
+            self.known, self.known_before = {}, self.known
+        return found
+
+    def encode(self, texts: Sequence[str]) -> list[bytes]:
+        """The ids of every one of ``texts``."""
+        whole = [at for at, text in enumerate(texts) if self.special.search(text)]
+        spaced = [at for at, text in enumerate(texts) if self.SPACE_ALONE.search(text)]
+        encoded: list[bytes] = [b""] * len(texts)
+        plain = sorted(set(range(len(texts))).difference(whole, spaced))
+        pieces = pc.split_pattern(pa.array([texts[at] for at in plain], pa.large_string()), " ")
+        cut = pa.array([self.CUT.split(texts[at]) for at in spaced], pa.large_list(pa.large_string()))
+        pieces = pa.concat_arrays([pieces.cast(cut.type), cut])
+        each = pieces.flatten().dictionary_encode()
+        found = self.look_up(each.dictionary.to_pylist())
+        ids, size = np.frombuffer(b"".join(found), dtype="<u4"), np.array([len(i) // 4 for i in found], dtype=np.int64)
+        begins, codes = np.cumsum(size) - size, each.indices.to_numpy()
+        piece_at = pieces.offsets.to_numpy()
+        for at, begin, end in zip([*plain, *spaced], piece_at[:-1].tolist(), piece_at[1:].tolist(), strict=True):
+            rest = codes[begin + 1 : end]
+            sizes = size[rest]
+            ends = np.cumsum(sizes)
+            taken = np.repeat(begins[rest] - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)
+            first = each.dictionary[codes[begin]].as_py()
+            encoded[at] = self.beginning(first) + ids[taken].tobytes()
+        for at in whole:
+            encoded[at] = self.whole(texts[at])
+        return encoded
+
+    def encode_stream(self, texts: Iterable[str]) -> Iterator[bytes]:
+        """As ``encode``, some texts at a time, so that few of them are held in pieces."""
+        held, size = [], 0
+        for text in texts:
+            held.append(text)
+            size += len(text)
+            if size >= HELD_CHARACTERS:
+                yield from self.encode(held)
+                held, size = [], 0
+        yield from self.encode(held)
 
 
 @lru_cache(maxsize=1)
@@ -178,9 +241,9 @@ def write_token_files(
             )
 
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"].array, batch["text"], strict=True):
+            for doc_id, ids in zip(batch["doc_id"].array, encoder.encode_stream(batch["text"]), strict=True):
                 doc_ids.append(None if pd.isna(doc_id) else int(doc_id))
-                encoded.append(encoder.encode(text) + end)
+                encoded.append(ids + end)
                 size += len(encoded[-1]) // 4
                 if size >= BLOCK_IDS:
                     yield row()

@@ -7,6 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from quarry.llm import token_files
 from quarry.llm.token_files import TOKENIZER_FILE, corpus_token_index, pack, piece_ids, read_token_files, unpack, write_token_files
 from quarry.session import scratch_path
 
@@ -32,15 +33,24 @@ def test_ids_are_packed_and_read_back(documents):
 def test_pieces_have_the_ids_of_the_whole_text(text):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), encoding="utf-8") as file:
         pieces = piece_ids(file.read())
-    whole = pieces.tokenizer.encode(text, add_special_tokens=False).ids
-    assert np.frombuffer(pieces.encode(text), dtype="<u4").tolist() == whole
+    texts = [text, "", text[::-1]]
+    whole = [Tokenizer.encode(pieces.tokenizer, t, add_special_tokens=False).ids for t in texts]
+    assert [np.frombuffer(ids, dtype="<u4").tolist() for ids in pieces.encode(texts)] == whole
+
+
+def test_known_pieces_are_replaced_while_texts_are_encoded(tokenizer_file, monkeypatch):
+    monkeypatch.setattr(token_files, "KNOWN_PIECES", 5)
+    monkeypatch.setattr(token_files, "HELD_CHARACTERS", 20)
+    with open(tokenizer_file, encoding="utf-8") as file:
+        pieces = token_files.PieceIds(file.read())
+    texts = [f"word{i % 7} and{i % 3} some other" for i in range(50)] + ["before <|endoftext|> after"]
+    assert list(pieces.encode_stream(texts)) == [pieces.whole(text) for text in texts]
 
 
 def test_files_hold_all_documents_in_order(spark, odd_documents, tokenizer_file):
     path = scratch_path(spark, "tokens")
     write_token_files(odd_documents, path, tokenizer_file)
     tokenizer = Tokenizer.from_file(tokenizer_file)
-    tokenizer.encode_special_tokens = True
     start = 0
     found = sorted(read_token_files(spark, path).collect(), key=lambda r: r.start)
     given_rows = sorted(odd_documents.select("doc_id", "text").collect(), key=lambda r: (r.doc_id is not None, r.doc_id, r.text))
