@@ -36,8 +36,8 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 2
 BLOCK_IDS = 1 << 18
 STRETCH = 1024
-KNOWN_PIECES = 400_000
-HELD_CHARACTERS = 1 << 23
+KNOWN_PIECES = 300_000
+HELD_CHARACTERS = 1 << 22
 
 COUNTS = np.array([60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1])
 WIDTHS = 60 // COUNTS
@@ -204,7 +204,8 @@ class PieceIds:
 
 @lru_cache(maxsize=1)
 def piece_ids(tokenizer_json: str) -> PieceIds:
-    """The pieces known to this process, which serves one task after another."""
+    """The pieces known to this process, which serves one task after another, on one core."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return PieceIds(tokenizer_json)
 
 
