@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from quarry.llm.ranks import with_places
 from quarry.llm.token_files import TOKENIZER_FILE, piece_ids
+from quarry.session import materialize
 from quarry.sources.tables import read_table
 
 CAPACITY = 2048
@@ -119,7 +120,8 @@ def openers(waiting: np.ndarray, taken: np.ndarray, n: int, next_id: int) -> lis
 def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """``pieces`` with the ``sequence_id`` and the ``offset`` of each, in as few sequences as best fit finds.
 
-    Every piece has a ``length`` from 1 to ``capacity``.  Further columns are kept.
+    Every piece has a ``length`` from 1 to ``capacity``.  Further columns are kept.  ``pieces`` is read
+    twice, for the bounds of the ranges and for its rows, so write it first if it is costly.
     """
     spark = pieces.sparkSession
     order = [F.col(c) for c in ("length", *(c for c in pieces.columns if c not in ("length", "ids")))]
@@ -216,4 +218,5 @@ def training_sequences(packed: DataFrame) -> DataFrame:
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Places of all ``documents`` in sequences of ``CAPACITY`` tokens, one row per piece."""
     documents = read_table(spark, data_dir, "documents", ("doc_id", "text"))
-    return pack_pieces(token_pieces(documents, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), with_ids=False))
+    pieces = token_pieces(documents, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), with_ids=False)
+    return pack_pieces(materialize(pieces, "token-pieces"))
