@@ -165,7 +165,9 @@ def importance_resample(
                 }
             )
 
-    scored = runs.mapInPandas(weigh, "doc_id bigint, n_features bigint, weight bigint, score bigint, eligible boolean")
+    scored = materialize(
+        runs.mapInPandas(weigh, "doc_id bigint, n_features bigint, weight bigint, score bigint, eligible boolean"), "scored"
+    )
     ordered = with_places(scored, [F.desc("eligible"), F.desc("score"), F.asc_nulls_last("doc_id")], "place")
     drawn = percent * ordered.where("eligible").count() // 100
     return ordered.select(
