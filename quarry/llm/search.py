@@ -75,15 +75,22 @@ def build_index(documents: DataFrame, id_column: str = "doc_id", text_column: st
             place[by_length] = np.arange(len(batch))
             by_place = np.argsort(place[of], kind="stable")
             of, term, times = place[of][by_place], term[by_place], times[by_place]
-            for first in range(0, len(batch), BLOCK_DOCUMENTS):
-                rows = batch.iloc[by_length[first : first + BLOCK_DOCUMENTS]]
-                here = slice(*np.searchsorted(of, [first, first + BLOCK_DOCUMENTS]))
-                yield block(rows, n_terms[by_length[first : first + BLOCK_DOCUMENTS]], of[here] - first, hashes[term[here]], times[here])
+            for first, stop in block_bounds(n_terms[by_length]):
+                rows, here = by_length[first:stop], slice(*np.searchsorted(of, [first, stop]))
+                yield block(batch.iloc[rows], n_terms[rows], of[here] - first, hashes[term[here]], times[here])
 
     texts = documents.select(F.col(id_column).cast("bigint").alias("doc_id"), F.col(text_column).alias("text"))
     return materialize(texts.mapInPandas(index, BLOCK_SCHEMA), "signatures")
 
 
+def block_bounds(lengths: np.ndarray) -> list[tuple[int, int]]:
+    """Where blocks begin and end among ascending ``lengths``, so that none in a block is twice another."""
+    doubled = np.flatnonzero(np.diff(np.frexp(lengths)[1])) + 1
+    starts = [0, *doubled.tolist(), len(lengths)]
+    cuts = [at for begin, end in zip(starts, starts[1:], strict=False) for at in range(begin, end, BLOCK_DOCUMENTS)]
+    return list(zip(cuts, [*cuts[1:], len(lengths)], strict=True))
+
+
 def block(rows: pd.DataFrame, n_terms: np.ndarray, of: np.ndarray, hashes: np.ndarray, times: np.ndarray) -> pd.DataFrame:
     """The index row of a block, from the terms that each of its documents holds and how often."""
     most = int(times.max(initial=0))
