@@ -1 +1 @@
-"""Reusable DataFrame-to-DataFrame steps: filters, latest rows, dense ids, placement and posting bitmaps."""
+"""Reusable DataFrame-to-DataFrame steps: filters, latest rows, dense ids, placement and blocks of baskets."""

@@ -9,10 +9,9 @@ Mining is level-wise (Apriori) and fully distributed:
 
 * size-k candidates come from a self-join of the frequent (k-1)-sets on their first k-2 words,
   then every (k-1)-subset is checked against the frequent sets by a join;
-* support is counted on posting bitmaps: baskets get dense codes, each frequent word's
-  baskets become blocks of bits, and a candidate's support is the population count of the
-  AND of its prefix set's bitmap and its last word's bitmap (see ``quarry.operators.bitmaps``);
-  no basket or posting list is collected into one value;
+* support is counted inside blocks of baskets: the frequent words of some thousand baskets lie
+  together as bits, and the candidates come there as a prefix tree (see
+  ``quarry.operators.basket_blocks``), so only sets and counts are shuffled;
 * every level is checkpointed so the plan does not grow with the number of levels.
 
 All steps can run per group (``group`` columns) as well, which is how the two-pass SON
@@ -28,9 +27,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.text import whitespace_tokens
-from quarry.operators.bitmaps import bits_and, bits_and_all, bits_count, encode_baskets, item_bitmaps
+from quarry.operators.basket_blocks import basket_blocks, pair_supports, set_supports
 from quarry.plans.reviews import current_reviews
-from quarry.session import cut_lineage, scratch_path
+from quarry.session import cut_lineage, materialize, scratch_path
 from quarry.sources.files import scan_baskets
 from quarry.sources.sinks import write_itemset_report
 from quarry.sources.tables import read_review_words, read_reviews
@@ -123,31 +122,17 @@ def candidate_itemsets(frequent: DataFrame, k: int, group: Sequence[str] = ()) -
     return matched.groupBy(*g, "items").agg(F.count(F.lit(1)).alias("__n")).filter(F.col("__n") == k).select(*g, "items")
 
 
-def _support_from_bitmaps(bitmaps: DataFrame, candidates: DataFrame, g: list[str]) -> DataFrame:
-    exploded = candidates.select(*g, "items", F.explode("items").alias("item"))
-    per_block = (
-        exploded.join(bitmaps, [*g, "item"])
-        .groupBy(*g, "items", "block")
-        .agg(F.collect_list("bits").alias("parts"), F.count(F.lit(1)).alias("__n"))
-    )
-    full = per_block.filter(F.col("__n") == F.size("items")).select(*g, "items", bits_count(bits_and_all("parts")).alias("__c"))
-    sums = full.groupBy(*g, "items").agg(F.sum("__c").alias("support"))
-    return candidates.select(*g, "items").join(sums, [*g, "items"], "left").select(
-        *g, "items", F.coalesce("support", F.lit(0)).cast("bigint").alias("support")
-    )
-
-
 def itemset_support(lines: DataFrame, candidates: DataFrame, group: Sequence[str] = ()) -> DataFrame:
     """Exact support of every candidate (0 included): ``*group, items, support``.
 
-    The posting bitmaps of the candidates' words are ANDed block by block and counted; only
-    blocks where every word occurs are combined.
+    The candidates are counted inside blocks of baskets that hold only their words.
     """
     g = _g(group)
-    coded = encode_baskets(lines.select(*g, "basket_id", "item"), g)
     needed = candidates.select(*g, F.explode("items").alias("item")).distinct()
-    bitmaps = cut_lineage(item_bitmaps(coded.join(needed, [*g, "item"], "left_semi"), g))
-    return _support_from_bitmaps(bitmaps, candidates, g)
+    blocks = basket_blocks(lines.select(*g, "basket_id", "item").join(needed, [*g, "item"], "left_semi"), g)
+    return candidates.select(*g, "items").join(set_supports(blocks, candidates, g), [*g, "items"], "left").select(
+        *g, "items", F.coalesce("support", F.lit(0)).cast("bigint").alias("support")
+    )
 
 
 def mine_levels(
@@ -162,13 +147,11 @@ def mine_levels(
     Returns ``*group, items, size, support``.  With ``group``/``threshold`` every group is
     mined independently at its own threshold (a column of ``lines``).
 
-    Level 1 counts lines per word and builds the posting bitmaps of the frequent words.  A
-    size-k candidate is a frequent (k-1)-set plus one word, so its bitmap is the AND of the
-    prefix set's bitmap (kept from the level before) and the word's bitmap, and its support
-    is the population count.  Bitmaps of the frequent sets are kept for the next level.
+    Level 1 counts lines per word.  The baskets are then laid out in blocks once, with their
+    frequent words only.  Every further level counts its candidates inside the blocks, so just sets
+    and counts are shuffled.
     """
     g = _g(group)
-    base = lines.select(*g, "basket_id", "item")
     limits = cut_lineage(lines.select(*g, threshold).distinct()) if threshold else None
 
     def frequent(df: DataFrame) -> DataFrame:
@@ -176,29 +159,18 @@ def mine_levels(
             return df.join(F.broadcast(limits), g).filter(F.col("support") >= F.col(threshold)).drop(threshold)
         return df.filter(F.col("support") >= F.lit(support))
 
-    coded = cut_lineage(encode_baskets(base, g))
-    counts = coded.groupBy(*g, "item").agg(F.count(F.lit(1)).alias("support"))
-    level = cut_lineage(frequent(counts).select(*g, F.array("item").alias("items"), F.lit(1).alias("size"), "support"))
-    words = level.select(*g, F.col("items")[0].alias("item"))
-    item_bm = cut_lineage(item_bitmaps(coded.join(words, [*g, "item"], "left_semi"), g))
-    prefix_bm = item_bm.select(*g, F.array("item").alias("items"), "block", "bits")
-    levels = [level]
-    k = 1
+    words = frequent(item_support(lines, g))
+    level = cut_lineage(words.select(*g, F.array("item").alias("items"), F.lit(1).alias("size"), "support"))
+    levels, k, blocks = [level], 1, None
     while (max_size is None or k < max_size) and not level.isEmpty():
         k += 1
-        cands = candidate_itemsets(level.select(*g, "items"), k, g).select(
-            *g, "items", F.slice("items", 1, k - 1).alias("prefix"), F.element_at("items", -1).alias("item")
-        )
-        pb = prefix_bm.select(*g, F.col("items").alias("prefix"), "block", F.col("bits").alias("pb"))
-        ib = item_bm.select(*g, "item", "block", F.col("bits").alias("ib"))
-        supports = bits_count(bits_and("pb", "ib"))
-        counted = cands.join(pb, [*g, "prefix"]).join(ib, [*g, "item", "block"]).groupBy(*g, "items").agg(F.sum(supports).alias("support"))
+        if k == 2:
+            known = level.select(*g, F.col("items")[0].alias("item"))
+            blocks = basket_blocks(lines.select(*g, "basket_id", "item").join(known, [*g, "item"], "left_semi"), g)
+            counted = pair_supports(blocks, g)
+        else:
+            counted = set_supports(blocks, cut_lineage(candidate_itemsets(level.select(*g, "items"), k, g)), g)
         level = cut_lineage(frequent(counted).select(*g, "items", F.lit(k).alias("size"), "support"))
-        if k != max_size:
-            # Only frequent sets get a bitmap, made again from the two it is the AND of.
-            found = level.select(*g, "items", F.slice("items", 1, k - 1).alias("prefix"), F.element_at("items", -1).alias("item"))
-            anded = found.join(pb, [*g, "prefix"]).join(ib, [*g, "item", "block"]).select(*g, "items", "block", bits_and("pb", "ib").alias("bits"))
-            prefix_bm = cut_lineage(anded.filter(F.exists("bits", lambda word: word != 0)))
         levels.append(level)
     out = levels[0]
     for lv in levels[1:]:
@@ -393,6 +365,11 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return basket_lines(read_review_words(spark, data_dir))
 
 
+def _written_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct lines, written once because mining reads them several times."""
+    return materialize(_lines(spark, data_dir), "basket-lines")
+
+
 def _support(lines: DataFrame, support: int | None) -> int:
     return default_support(lines) if support is None else int(support)
 
@@ -412,14 +389,14 @@ def frequent_pairs_job(spark: SparkSession, data_dir: str, support: int | None =
 
 
 def candidate_itemsets_job(spark: SparkSession, data_dir: str, support: int | None = None, k: int = 3) -> DataFrame:
-    lines = _lines(spark, data_dir)
+    lines = _written_lines(spark, data_dir)
     s = _support(lines, support)
     prev = mine_levels(lines, s, k - 1).filter(F.col("size") == k - 1)
     return candidate_itemsets(prev.select("items"), k)
 
 
 def itemset_support_job(spark: SparkSession, data_dir: str, support: int | None = None, k: int = 3) -> DataFrame:
-    lines = _lines(spark, data_dir)
+    lines = _written_lines(spark, data_dir)
     cands = candidate_itemsets_job(spark, data_dir, support, k)
     return itemset_support(lines, cands)
 
@@ -427,14 +404,14 @@ def itemset_support_job(spark: SparkSession, data_dir: str, support: int | None
 def frequent_itemsets_job(
     spark: SparkSession, data_dir: str, support: int | None = None, max_size: int | None = None
 ) -> DataFrame:
-    lines = _lines(spark, data_dir)
+    lines = _written_lines(spark, data_dir)
     return frequent_itemsets(lines, _support(lines, support), max_size)
 
 
 def son_itemsets_job(
     spark: SparkSession, data_dir: str, support: int | None = None, chunks: int = 4, max_size: int | None = None
 ) -> DataFrame:
-    lines = _lines(spark, data_dir)
+    lines = _written_lines(spark, data_dir)
     return son_itemsets(lines, _support(lines, support), chunks, max_size)
 
 
@@ -446,7 +423,7 @@ def sampled_frequent_itemsets(
     fraction: float = 0.1,
     seed: int = 7,
 ) -> DataFrame:
-    lines = _lines(spark, data_dir)
+    lines = _written_lines(spark, data_dir)
     return sampled_itemsets(lines, _support(lines, support), max_size, fraction, seed)
 
 
@@ -461,7 +438,7 @@ def frequent_itemset_report(
 
     With ``raw_file`` the baskets come from its ``basket_id,word`` lines and not from the table.
     """
-    lines = basket_lines(scan_baskets(spark, raw_file)) if raw_file else _lines(spark, data_dir)
+    lines = materialize(basket_lines(scan_baskets(spark, raw_file)), "basket-lines") if raw_file else _written_lines(spark, data_dir)
     sets = frequent_itemsets(lines, _support(lines, support))
     sets = cut_lineage(sets)
     write_itemset_report(sets, output_path or scratch_path(spark, "itemset-report"))
@@ -472,7 +449,7 @@ def association_rules_job(
     spark: SparkSession, data_dir: str, support: int | None = None, min_confidence: float = 0.8
 ) -> DataFrame:
     """Rules of one word that follows from others, from all frequent sets."""
-    lines = _lines(spark, data_dir)
+    lines = _written_lines(spark, data_dir)
     sets = cut_lineage(frequent_itemsets(lines, _support(lines, support)))
     return association_rules(sets, lines.select("basket_id").distinct().count(), min_confidence)
 

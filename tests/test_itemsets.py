@@ -7,6 +7,7 @@ import os
 
 import pytest
 
+from quarry.operators import basket_blocks
 from quarry.plans import itemsets as I
 from quarry.sources.files import scan_baskets
 from tests.conftest import duck, normalise
@@ -65,6 +66,17 @@ ODD_ROWS = [
 ]
 
 
+def test_sets_are_counted_over_several_blocks_and_passes(spark, monkeypatch):
+    monkeypatch.setattr(basket_blocks, "BLOCK_BASKETS", 2)
+    monkeypatch.setattr(basket_blocks, "SETS_TOGETHER", 2)
+    lines = _lines(spark, [(b, w) for b in range(40) for w in "abcdefg" if (b * 7 + ord(w)) % 5])
+    baskets: dict[int, set[str]] = {}
+    for b, w in lines.collect():
+        baskets.setdefault(b, set()).add(w)
+    got = {tuple(r["items"]): r["support"] for r in I.frequent_itemsets(lines, 8).collect()}
+    assert got == brute_force(baskets, 8)
+
+
 @pytest.mark.parametrize("support", [1, 2, 3, 4, 6, 7])
 def test_methods_agree_with_brute_force(spark, support):
     lines = _lines(spark, ODD_ROWS)
