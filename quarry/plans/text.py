@@ -283,6 +283,53 @@ def cluster_report(docs: DataFrame, assignment: DataFrame, k: int, n_terms: int
     )
 
 
+# --- a model for later texts ---------------------------------------------------------------------
+
+
+class TextClusters:
+    """Text clusters as they are kept for later runs: term weights, centres and two numbers."""
+
+    def __init__(self, terms: DataFrame, centres: DataFrame, n_docs: int, k: int):
+        self.terms, self.centres, self.n_docs, self.k = terms, centres, n_docs, k
+
+    @classmethod
+    def fit(cls, docs: DataFrame, k: int = DEFAULT_K, max_iter: int = DEFAULT_ITERATIONS, seed: int = DEFAULT_SEED) -> TextClusters:
+        """Clusters of ``docs`` by TF-IDF; with fewer than ``k`` documents each is a centre."""
+        weights = cut_lineage(tf_idf(term_frequencies(docs)))
+        seeds = seed_documents(docs, k, seed)
+        k, n_docs = seeds.count(), docs.count()
+        terms = weights.select("term", "idf").distinct()
+        if not k:
+            return cls(terms, seed_centres(weights, seeds), 0, 0)
+        _, centres = lloyd(weights.select("doc_id", "term", "weight"), seeds, k, max_iter)
+        return cls(terms, centres, n_docs, k)
+
+    def save(self, path: str) -> None:
+        """Write the model below ``path``, which must not hold one yet."""
+        self.terms.write.parquet(f"{path}/terms")
+        self.centres.write.parquet(f"{path}/centres")
+        # Last, so a model that can be loaded is complete.
+        spark = self.terms.sparkSession
+        spark.createDataFrame([(self.n_docs, self.k)], "n_docs bigint, k int").coalesce(1).write.parquet(f"{path}/numbers")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> TextClusters:
+        numbers = spark.read.parquet(f"{path}/numbers").first()
+        return cls(spark.read.parquet(f"{path}/terms"), spark.read.parquet(f"{path}/centres"), numbers["n_docs"], numbers["k"])
+
+    def assign(self, tokens: DataFrame) -> DataFrame:
+        """``review_id, cluster_id, sq_distance`` of the nearest centre for every row with a token.
+
+        A term that no document had weighs as much as one in no document: ``ln(n_docs + 1)``.
+        """
+        if not self.k:
+            return tokens.sparkSession.createDataFrame([], "review_id string, cluster_id int, sq_distance double")
+        tf = term_frequencies(tokens.select(F.col("review_id").alias("doc_id"), "tokens"))
+        idf = F.coalesce("idf", F.log(F.lit(self.n_docs + 1.0)))
+        vectors = tf.join(self.terms, "term", "left").select("doc_id", "term", (F.col("tf") * idf).alias("weight"))
+        return nearest_centre(distances_to_centres(vectors, self.centres, self.k)).withColumnRenamed("doc_id", "review_id")
+
+
 # --- jobs over a data folder ---------------------------------------------------------------------
 
 
@@ -356,6 +403,23 @@ def text_kmeans_assignments(
     return assignment
 
 
+def text_kmeans_new_reviews(spark: SparkSession, data_dir: str, cutoff: str = "2019-01-01 00:00", model_path: str | None = None) -> DataFrame:
+    """Clusters of the reviews posted from ``cutoff`` on, by a model of the earlier ones.
+
+    The model is written to ``model_path`` and the reviews are scored from there.  If a model is
+    already there, it is used as it is.
+    """
+    reviews = current_reviews(read_reviews(spark, data_dir, ("review_id", "text", "posted_at", "loaded_at")))
+    later = F.col("posted_at") >= F.lit(cutoff).cast("timestamp_ntz")
+    path = model_path or scratch_path(spark, "text-clusters")
+    try:
+        model = TextClusters.load(spark, path)
+    except AnalysisException:
+        TextClusters.fit(cut_lineage(dedupe_documents(tokenize(reviews.where(~later))))).save(path)
+        model = TextClusters.load(spark, path)
+    return model.assign(tokenize(reviews.where(later)))
+
+
 def cluster_top_terms_job(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     docs, assignment = run_text_kmeans(spark, data_dir, "tfidf")
     return cluster_top_terms(docs, assignment, n)

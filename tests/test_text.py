@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime
+import math
 import os
 
 import pytest
@@ -66,3 +68,25 @@ def test_a_document_of_common_terms_is_kept_and_a_stopped_run_goes_on(spark):
     assert T.saved_centres(spark, state, 99)[0] == 6
     assert normalise(whole.collect()) == normalise(resumed.collect())
     assert {r["doc_id"] for r in whole.collect()} == {f"d{i}" for i in range(30)}
+
+
+def test_saved_clusters_score_later_texts(spark):
+    # Made-up texts of two kinds; the last holds a term that the model has never seen.
+    early = [("a1", "tea cup tea"), ("a2", "tea cup"), ("b1", "road car"), ("b2", "road car car"), ("b3", "road")]
+    late = [("n1", "tea"), ("n2", "road car"), ("n3", "tea unheard"), ("n4", None), ("n5", "road car")]
+    columns = "review_id string, text string, loaded_at timestamp"
+    loaded = datetime.datetime(2020, 1, 1)
+    tokens = [T.tokenize(spark.createDataFrame([(*r, loaded) for r in rows], columns)) for rows in (early, late)]
+    model, path = T.TextClusters.fit(T.dedupe_documents(tokens[0]), k=2), scratch_path(spark, "model")
+    model.save(path)
+    got = {r["review_id"]: r for r in T.TextClusters.load(spark, path).assign(tokens[1]).collect()}
+    assert set(got) == {"n1", "n2", "n3", "n5"} and got["n2"][1:] == got["n5"][1:]
+    idf = {r["term"]: r["idf"] for r in model.terms.collect()}
+    centres = [{r["term"]: r["weight"] for r in model.centres.where(f"cluster_id = {j}").collect()} for j in range(2)]
+    for review_id, words in late:
+        if words:
+            own = {w: words.split().count(w) * idf.get(w, math.log(6)) for w in words.split()}
+            want = [sum((own.get(t, 0) - c.get(t, 0)) ** 2 for t in own.keys() | c.keys()) for c in centres]
+            assert got[review_id]["sq_distance"] == pytest.approx(min(want)) and got[review_id]["cluster_id"] == want.index(min(want))
+    nothing = T.TextClusters.fit(T.dedupe_documents(tokens[0]).limit(0))
+    assert nothing.assign(tokens[1]).collect() == []
