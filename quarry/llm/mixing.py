@@ -149,21 +149,22 @@ def mixture_copies(
     )
 
 
-def mix_documents(documents: DataFrame, **options) -> DataFrame:
-    """``documents`` (``doc_id``, ``text``, ``source`` and any others), each repeated as often as it enters the mix.
+def mix_documents(documents: DataFrame, id_column: str = "doc_id", **options) -> DataFrame:
+    """``documents`` (with an id, ``text``, ``source`` and any others), each repeated as often as it enters the mix.
 
     Takes the options of ``mixture_copies``.  Rows that repeat an id enter as often as the one of
-    them that enters most.  Rows without an id can't be told apart and enter once.
+    them that enters most.  Rows without an id can't be told apart and enter once.  To mix such rows
+    as documents of their own, name a column that numbers them as ``id_column``.
     """
     copies = (
-        mixture_copies(documents, **options)
+        mixture_copies(documents, id_column=id_column, **options)
         .where("doc_id IS NOT NULL")
         .groupBy(F.col("doc_id").alias("copied_id"))
         .agg(F.max("copies").alias("copies"))
     )
     times = F.coalesce(copies["copies"], F.lit(1)).cast("int")
     columns = [documents[c] for c in documents.columns]
-    repeated = documents.join(copies, documents["doc_id"] == copies["copied_id"], "left").select(
+    repeated = documents.join(copies, documents[id_column] == copies["copied_id"], "left").select(
         *columns, F.explode(F.array_repeat(F.lit(0), times))
     )
     return repeated.select(*columns)

@@ -1,6 +1,7 @@
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from quarry.llm.mixing import mixture_copies
 from quarry.sources.tables import read_table
 
 
@@ -46,3 +47,14 @@ def test_documents_in_several_languages_and_unlabelled_ones_stay(spark, sf0001):
     assert kept.where("doc_id = -1").count() == 1
     unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
     assert corpus_pipeline.keep_identified_languages(spark, unlabelled, sf0001).count() == docs.count()
+
+
+def test_mix_meets_its_targets_without_usable_ids(spark, sf0001):
+    docs = read_table(spark, sf0001, "documents").select(
+        F.when(F.col("doc_id") % 3 > 0, F.col("doc_id") % 10).alias("doc_id"), "text", "source"
+    )
+    words = F.size(F.regexp_extract_all("text", F.lit(r"[^\x20\x09-\x0D]+"), F.lit(0)))
+    mixed = corpus_pipeline.mix_sources(spark, docs, sf0001).groupBy("source").agg(F.sum(words).alias("words"))
+    targets = mixture_copies(docs).groupBy("source").agg(F.first("target").alias("target"), F.max("size").alias("longest"))
+    for row in targets.join(mixed, "source").collect():
+        assert abs(row["words"] - row["target"]) <= max(row["longest"], 0.05 * row["target"])
