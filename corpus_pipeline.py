@@ -8,7 +8,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.decontamination import find_benchmark_passages
@@ -21,17 +22,31 @@ from quarry.sources.tables import read_table
 
 
 def with_row_keys(documents: DataFrame) -> tuple[DataFrame, str]:
-    """``documents`` with a number of its own for every row, written so that it stays, and that column's name.
+    """``documents`` with a number of its own for every row, and that column's name.
 
-    Ids may be missing or repeated, so they don't tell rows apart.
+    Ids may be missing or repeated, so they don't tell rows apart.  The number is made of the row's
+    file and its place there, so it is the same whenever the table is read, and no text is written
+    again for it.  Documents that don't come straight from files are written first.
     """
-    key = f"row_{uuid.uuid4().hex}"
-    return materialize(documents.withColumn(key, F.monotonically_increasing_id()), "keyed-documents"), key
+    key, path, row = (f"{name}_{uuid.uuid4().hex}" for name in ("row", "file", "place"))
+    place = {path: "file_path", row: "row_index"}
+    try:
+        placed = documents.withColumns({c: documents.metadataColumn("_metadata")[field] for c, field in place.items()})
+    except AnalysisException:
+        documents = materialize(documents, "documents")
+        placed = documents.withColumns({c: documents.metadataColumn("_metadata")[field] for c, field in place.items()})
+    files = materialize(placed.groupBy(path).agg(F.max(row).alias("last")).select(path, F.row_number().over(Window.orderBy(path)).alias("file")), "files")
+    number = F.shiftleft(F.col("file").cast("bigint"), 36) + F.col(row)
+    return placed.join(F.broadcast(files), path).select(*documents.columns, number.alias(key)), key
 
 
 def without(keyed: DataFrame, key: str, dropped: DataFrame) -> DataFrame:
-    """``keyed`` without its key column and the rows whose key is among the ``doc_id`` of ``dropped``."""
-    keys = dropped.select(F.col("doc_id").alias(f"dropped_{key}")).distinct()
+    """``keyed`` without its key column and the rows whose key is among the ``doc_id`` of ``dropped``.
+
+    The dropped keys are written first.  So Spark knows how many they are when it plans the join, and
+    moves the texts only if there are too many keys to send to all tasks.
+    """
+    keys = materialize(dropped.select(F.col("doc_id").alias(f"dropped_{key}")).distinct(), "dropped-keys")
     return keyed.join(keys, keyed[key] == keys[f"dropped_{key}"], "left_anti").drop(key)
 
 
@@ -54,19 +69,26 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents that hold a passage like an item of the benchmark."""
+    """Drops documents that hold a passage like an item of the benchmark; null and empty texts hold none."""
     keyed, key = with_row_keys(docs)
     benchmark = read_table(spark, sf_dir, "benchmark", ("item_id", "text"))
     return without(keyed, key, find_benchmark_passages(keyed, benchmark, id_column=key))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeats or leaves out documents so that each source has its target share of the words."""
-    return mix_documents(docs)
+    """Repeats or leaves out documents so that each source has its target share of the words.
+
+    Rows without an id or with a repeated one are mixed like any other.
+    """
+    keyed, key = with_row_keys(docs)
+    return mix_documents(keyed, id_column=key).drop(key)
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Writes the documents as token files and returns where each stands in them."""
+    """Writes the documents as token files and returns where each stands in them.
+
+    A null text is empty and has its end token only; rows without an id come first.
+    """
     return corpus_token_index(docs)
 
 
