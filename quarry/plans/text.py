@@ -189,13 +189,23 @@ def update_centroids(vectors: DataFrame, assignment: DataFrame, centres: DataFra
     return sums.unionByName(kept.select("cluster_id", "term", "weight")).filter(F.col("weight") != F.lit(0.0))
 
 
-def saved_centres(spark: SparkSession, state_dir: str, max_iter: int) -> tuple[int, DataFrame] | None:
-    """The last completed update up to ``max_iter`` below ``state_dir``, and its centres."""
+def last_update(spark: SparkSession, state_dir: str, max_iter: int):
+    """``updates, path`` of the last completed update up to ``max_iter`` below ``state_dir``, or None."""
     try:
         log = spark.read.schema("updates int, path string").parquet(f"{state_dir}/log")
     except AnalysisException:
         return None
-    last = log.where(F.col("updates") <= max_iter).orderBy(F.col("updates").desc()).first()
+    return log.where(F.col("updates") <= max_iter).orderBy(F.col("updates").desc()).first()
+
+
+def note_update(spark: SparkSession, state_dir: str, updates: int, path: str) -> None:
+    """Note that the centres after so many ``updates`` are complete and lie at ``path``."""
+    spark.createDataFrame([(updates, path)], "updates int, path string").coalesce(1).write.mode("append").parquet(f"{state_dir}/log")
+
+
+def saved_centres(spark: SparkSession, state_dir: str, max_iter: int) -> tuple[int, DataFrame] | None:
+    """The last completed update up to ``max_iter`` below ``state_dir``, and its centres."""
+    last = last_update(spark, state_dir, max_iter)
     return last and (last["updates"], spark.read.parquet(last["path"]))
 
 
@@ -203,9 +213,67 @@ def save_centres(centres: DataFrame, state_dir: str, updates: int) -> DataFrame:
     """Write ``centres`` and then note them as complete; returns them as written."""
     path = f"{state_dir}/centres-{updates}-{uuid.uuid4().hex}"
     centres.write.parquet(path)
-    spark = centres.sparkSession
-    spark.createDataFrame([(updates, path)], "updates int, path string").coalesce(1).write.mode("append").parquet(f"{state_dir}/log")
-    return spark.read.parquet(path)
+    note_update(centres.sparkSession, state_dir, updates, path)
+    return centres.sparkSession.read.parquet(path)
+
+
+#: By how much a squared distance must be smaller than all others for a document to be left alone.
+SURE = 1e-7
+
+
+def nearest_two(distances: DataFrame) -> DataFrame:
+    """``doc_id, cluster_id, upper, lower``: the nearest centre, its distance and that of the next one."""
+    nearest = nearest_centre(distances).select("doc_id", "cluster_id", F.sqrt("sq_distance").alias("upper"))
+    second = F.coalesce(F.try_element_at(F.array_sort("distances"), F.lit(2)), F.lit(float("inf")))
+    return nearest.join(distances.select("doc_id", F.sqrt(second).alias("lower")), "doc_id")
+
+
+def assign_by_bounds(vectors: DataFrame, centres: DataFrame, k: int, before: DataFrame | None, moved: list[float]) -> DataFrame:
+    """``nearest_two`` after the centres ``moved`` this far, with the cluster each document ``was`` in.
+
+    A distance changes by at most what its centre moved.  Documents whose own centre is the nearest
+    by these bounds keep it; only the others are compared with the centres again.
+    """
+    if before is None:
+        return nearest_two(materialize(distances_to_centres(vectors, centres, k), "distances")).withColumn("was", F.lit(None).cast("int"))
+    others = [max((m for i, m in enumerate(moved) if i != j), default=0.0) for j in range(k)]
+    bounded = before.select(
+        "doc_id",
+        "cluster_id",
+        (F.col("upper") + F.array(*map(F.lit, moved))[F.col("cluster_id")]).alias("upper"),
+        (F.col("lower") - F.array(*map(F.lit, others))[F.col("cluster_id")]).alias("lower"),
+        F.col("cluster_id").alias("was"),
+    )
+    sure = (F.col("lower") > 0) & (F.col("lower") * F.col("lower") - F.col("upper") * F.col("upper") > SURE)
+    open_ = materialize(bounded.where(~sure).select("doc_id", "was"), "open-documents")
+    kept = bounded.where(sure)
+    if open_.isEmpty():
+        return kept
+    distances = materialize(distances_to_centres(vectors.join(open_, "doc_id", "left_semi"), centres, k), "distances")
+    return kept.unionByName(nearest_two(distances).join(open_, "doc_id"))
+
+
+def move_centres(vectors: DataFrame, changed: DataFrame, centres: DataFrame, sizes: list[int]) -> DataFrame:
+    """``centres`` after the ``changed`` documents went from the cluster each ``was`` in to another.
+
+    ``total`` is the sum of the members' weights and ``old`` the weight before; a cluster without
+    members keeps its centre.
+    """
+    steps = F.array(F.struct(F.col("cluster_id"), F.lit(1).alias("sign")), F.struct(F.col("was").alias("cluster_id"), F.lit(-1).alias("sign")))
+    steps = changed.select("doc_id", F.explode(steps).alias("step")).where("step.cluster_id IS NOT NULL")
+    added = vectors.join(steps, "doc_id").select(
+        "step.cluster_id", "term", (F.col("weight") * F.col("step.sign")).alias("total"), F.lit(0.0).alias("weight")
+    )
+    size = F.array(*map(F.lit, sizes))[F.col("cluster_id")]
+    total = F.when(F.abs("total") < 1e-9, 0.0).otherwise(F.col("total"))
+    return (
+        centres.select("cluster_id", "term", "total", "weight")
+        .unionByName(added)
+        .groupBy("cluster_id", "term")
+        .agg(F.sum("total").alias("total"), F.sum("weight").alias("old"))
+        .select("cluster_id", "term", total.alias("total"), "old", F.when(size > 0, total / size).otherwise(F.col("old")).alias("weight"))
+        .where("weight <> 0 OR old <> 0")
+    )
 
 
 def lloyd(
@@ -221,17 +289,31 @@ def lloyd(
     ``doc_id, cluster_id, sq_distance``.  The centres are kept below ``state_dir``: a run on the
     same vectors and seeds that names the folder of a stopped one goes on from its last completed
     update.  Without it a new folder is used.
+
+    After the first pass, only documents that may have changed cluster are compared with the
+    centres, and only those that did move them.  When none did, further updates would change
+    nothing and are left out.
     """
-    # The vectors are written once bucketed by document: every pass then sums per document and
-    # joins the assignment back on that layout, so only the one-row-per-document assignment moves.
-    # The assignment is written because the update reads it twice (cluster sizes and sums).
+    # The vectors are written once bucketed by document, so they are never shuffled again.
     spark = vectors.sparkSession
     state_dir = state_dir or scratch_path(spark, "text-kmeans")
     vectors, table = bucketed_table(vectors, "text-vectors", "doc_id")
     updates, centres = saved_centres(spark, state_dir, max_iter) or (0, save_centres(seed_centres(vectors, seeds), state_dir, 0))
+    centres = centres.select("cluster_id", "term", "weight", F.lit(0.0).alias("total"))
+    assignment, moved = None, [0.0] * k
     for update in range(updates + 1, max_iter + 1):
-        assignment = materialize(nearest_centre(distances_to_centres(vectors, centres, k)), "assignment")
-        centres = save_centres(update_centroids(vectors, assignment, centres), state_dir, update)
+        assignment = materialize(assign_by_bounds(vectors, centres, k, assignment, moved), "assignment")
+        different = ~F.col("cluster_id").eqNullSafe(F.col("was"))
+        counts = {r["cluster_id"]: r for r in assignment.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("size"), F.count_if(different).alias("new")).collect()}
+        if not any(r["new"] for r in counts.values()):
+            note_update(spark, state_dir, max_iter, last_update(spark, state_dir, max_iter)["path"])
+            break
+        sizes = [counts[j]["size"] if j in counts else 0 for j in range(k)]
+        centres = save_centres(move_centres(vectors, assignment.where(different), centres, sizes), state_dir, update)
+        step = F.col("weight") - F.col("old")
+        distance = {r["cluster_id"]: r["moved"] for r in centres.groupBy("cluster_id").agg(F.sqrt(F.sum(step * step)).alias("moved")).collect()}
+        moved = [distance.get(j, 0.0) for j in range(k)]
+    centres = centres.select("cluster_id", "term", "weight").where("weight <> 0")
     final = materialize(nearest_centre(distances_to_centres(vectors, centres, k)), "assignment")
     drop_table(spark, table)
     return final, centres

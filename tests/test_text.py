@@ -9,7 +9,8 @@ import os
 import pytest
 
 from quarry.plans import text as T
-from quarry.session import scratch_path
+from quarry.session import cut_lineage, scratch_path
+from quarry.sources.tables import read_reviews
 from tests.conftest import duck, normalise
 
 CASES = [
@@ -90,3 +91,20 @@ def test_saved_clusters_score_later_texts(spark):
             assert got[review_id]["sq_distance"] == pytest.approx(min(want)) and got[review_id]["cluster_id"] == want.index(min(want))
     nothing = T.TextClusters.fit(T.dedupe_documents(tokens[0]).limit(0))
     assert nothing.assign(tokens[1]).collect() == []
+
+
+def test_skipping_documents_changes_no_cluster(spark, sf001, monkeypatch):
+    reviews = read_reviews(spark, sf001, ("review_id", "text", "loaded_at")).where("length(text) < 400")
+    docs = cut_lineage(T.dedupe_documents(T.tokenize(reviews)))
+    vectors, seeds = cut_lineage(T.document_vectors(docs, "counts")), T.seed_documents(docs, 4)
+    compared = []
+    distances = T.distances_to_centres
+    monkeypatch.setattr(T, "distances_to_centres", lambda v, c, k: compared.append(v.select("doc_id").distinct().count()) or distances(v, c, k))
+    got, _ = T.lloyd(vectors, seeds, 4, 6)
+    assert len(compared) > 3 and min(compared) < docs.count() / 2
+    centres = T.seed_centres(vectors, seeds)
+    for _ in range(6):
+        assignment = cut_lineage(T.assign_nearest(T.centroid_distances(vectors, centres, 4)))
+        centres = cut_lineage(T.update_centroids(vectors, assignment, centres))
+    want = T.assign_nearest(T.centroid_distances(vectors, centres, 4))
+    assert normalise(got.collect()) == normalise(want.collect())
