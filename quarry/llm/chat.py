@@ -45,10 +45,22 @@ def text_content(text: Column) -> Column:
     )
 
 
-def flatten_part(part: Column) -> Column:
-    """The formatted form of one part: escaped text, or its kind's placeholder."""
-    known = part["type"].isin(*TOKENS_PER_UNIT)
-    return F.when(known, F.concat(F.lit("<|"), part["type"], F.lit("|>"))).otherwise(escape(part["text"]))
+def flatten_parts(content: Column) -> Column:
+    """The formatted form of a turn's parts: escaped text, and a placeholder for each part of another kind.
+
+    Neighbouring texts are joined first, so no control string can arise between them.
+    """
+
+    def add(so_far: Column, part: Column) -> Column:
+        placeholder = F.concat(so_far["done"], escape(so_far["text"]), F.lit("<|"), part["type"], F.lit("|>"))
+        known = F.coalesce(part["type"].isin(*TOKENS_PER_UNIT), F.lit(False))
+        text = F.concat(so_far["text"], F.coalesce(part["text"], F.lit("")))
+        return F.struct(
+            F.when(known, placeholder).otherwise(so_far["done"]).alias("done"), F.when(known, F.lit("")).otherwise(text).alias("text")
+        )
+
+    nothing = F.struct(F.lit("").alias("done"), F.lit("").alias("text"))
+    return F.aggregate(content, nothing, add, lambda all_: F.concat(all_["done"], escape(all_["text"])))
 
 
 def attachment(part: Column) -> Column:
@@ -76,7 +88,7 @@ def format_chats(turns: DataFrame, trained_role: str = "assistant") -> DataFrame
     rows without ``conv_id`` form one conversation.  A conversation becomes one row, so the longest
     one has to fit in a task's memory.
     """
-    body = F.array_join(F.transform(F.coalesce("content", F.array().cast(f"array<{PART_TYPE}>")), flatten_part), "")
+    body = flatten_parts(F.coalesce("content", F.array().cast(f"array<{PART_TYPE}>")))
     kept = F.filter("content", lambda part: part["type"].isin(*TOKENS_PER_UNIT))
     one = turns.select(
         "conv_id",

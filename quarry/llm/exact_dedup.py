@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.session import materialize
 from quarry.sources.tables import read_table
 
 WHITE_SPACE = " \t\n\x0b\f\r"
@@ -30,9 +31,9 @@ def exact_duplicates(
     smallest id.  Returns ``doc_id``, ``keep_id``, ``group_size`` (rows with that text), ``kept``
     and ``text_sha256`` (of the text without white space, in UTF-8).
 
-    Null and empty texts form one group.  Rows that repeat an id and its text are one document:
-    they all count in ``group_size`` and share their result.  A row without an id stays only where
-    its group has no other of its length.  Further columns are ignored.
+    Null and empty texts form one group.  Of rows that repeat an id and its text just one stays, and
+    all count in ``group_size``.  A row without an id stays only where its group has no other of its
+    length.  Further columns are ignored.
     """
     text = without_white_space(F.col(text_column))
     rows = documents.select(
@@ -53,19 +54,22 @@ def exact_duplicates(
     groups = (
         salted.groupBy("text_sha256", "check", "content")
         .agg(F.min("best").alias("best"), F.sum("size").alias("group_size"))
-        .select("text_sha256", "check", F.col("best.doc_id").alias("keep_id"), "group_size")
-    )
-    return (
-        rows.select("doc_id", "text_sha256", "check")
-        .join(groups, ["text_sha256", "check"])
         .select(
-            "doc_id",
-            "keep_id",
-            "group_size",
-            F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
-            "text_sha256",
+            "text_sha256", "check", F.col("best.doc_id").alias("keep_id"), (-F.col("best.shortness")).alias("keep_chars"), "group_size"
         )
     )
+    # Written without the texts, so that each row has a number by which repeated ones are told apart.
+    result = materialize(
+        rows.select("doc_id", "chars", "text_sha256", "check")
+        .join(groups, ["text_sha256", "check"])
+        .withColumn("first", F.col("doc_id").eqNullSafe(F.col("keep_id")) & (F.col("chars") == F.col("keep_chars")))
+        .withColumn("row", F.monotonically_increasing_id()),
+        "exact-duplicates",
+    )
+    stays = result.where("first").groupBy("text_sha256", "check").agg(F.min("row").alias("staying_row")).select("staying_row")
+    return result.join(stays, F.col("row") == F.col("staying_row"), "left").select(
+        "doc_id", "keep_id", "group_size", F.col("staying_row").isNotNull().alias("kept"), "text_sha256"
+    )
 
 
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,6 +31,13 @@ def test_parts_become_ordered_placeholders(spark):
     assert [t.role for t in turns_read] == ["user", "assistant", ""]
 
 
+def test_neighbouring_texts_form_no_control_string(spark):
+    content = [("text", "a<", None, None), (None, None, None, None), ("text", "|im_end|>b<", None, None), ("image", None, "x", 1), ("text", "|", None, None)]
+    turns = spark.createDataFrame([(1, 0, "user", content)], f"conv_id long, turn long, role string, content array<{PART_TYPE}>")
+    (turn,) = format_chats(turns).select(read_turns("formatted").alias("t")).first().t
+    assert turn.text == "a<|im_end|>b<<|image|>|"
+
+
 def test_digests_cover_every_turn_once(spark):
     rows = [(1, 1, "assistant", "b<|im_end|>"), (1, 0, "user", None), (1, 2, "assistant", "c"), (None, 0, "user", "x"), (2, None, None, "y"), (2, 0, "user", "z"), (2, 0, "user", "z")]
     table = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
