@@ -9,7 +9,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-HELD_BYTES = 1 << 22
+HELD_BYTES = 1 << 21
 
 # Digits, letters and all bytes beyond ASCII stand for themselves, A-Z for a-z and the rest for a space.
 WORD_BYTES = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256)).lower()
