@@ -21,8 +21,8 @@ def without_repeats(documents, length=50):
     return results
 
 
-@pytest.mark.parametrize("letters", ["ab", "abcdefghijklmnop "])
-def test_the_result_is_that_of_trying_every_string(spark, letters):
+@pytest.mark.parametrize(("letters", "part_bytes"), [("ab", 1 << 20), ("abcdefghijklmnop ", 1 << 20), ("abcdefghijklmnop ", 1000)])
+def test_the_result_is_that_of_trying_every_string(spark, letters, part_bytes):
     choose = random.Random(len(letters))
     passages = ["".join(choose.choices(letters, k=k)) for k in (49, 50, 51, 80, 300)]
     documents = []
@@ -32,7 +32,7 @@ def test_the_result_is_that_of_trying_every_string(spark, letters):
     documents += [(200, "a" * 400), (201, "a" * 170), (202, documents[5][1])]
     choose.shuffle(documents)
     table = spark.createDataFrame(documents, "doc_id long, text string").repartition(5)
-    found = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in remove_repeats(table).collect()}
+    found = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in remove_repeats(table, part_bytes=part_bytes).collect()}
     assert found == without_repeats([(i, t.encode()) for i, t in documents])
 
 
