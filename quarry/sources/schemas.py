@@ -20,6 +20,7 @@ REVIEW_SCHEMA = T.StructType(
 )
 
 BASKET_LINE_SCHEMA = T.StructType([T.StructField("basket_id", T.LongType()), T.StructField("word", T.StringType())])
+BASKET_ARRIVAL_SCHEMA = T.StructType([*BASKET_LINE_SCHEMA.fields, T.StructField("arrived_at", T.TimestampNTZType())])
 
 SURVEY_SCHEMA = T.StructType(
     [T.StructField("respondent", T.LongType())]

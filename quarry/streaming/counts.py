@@ -15,7 +15,8 @@ from quarry.functions.scalars import is_not_sentinel
 from quarry.streaming.versioned import VersionedTable
 
 
-def _run(query) -> None:
+def run_to_end(query) -> None:
+    """Start the query on all input that is available, and wait for it."""
     q = query.trigger(availableNow=True).start()
     q.awaitTermination()
     if q.exception() is not None:
@@ -44,7 +45,7 @@ def survey_response_counts(stream: DataFrame, table_path: str, checkpoint: str)
         table.publish(_with_total(df), bid)
         df.unpersist()
 
-    _run(counts.writeStream.outputMode("complete").foreachBatch(publish).option("checkpointLocation", checkpoint))
+    run_to_end(counts.writeStream.outputMode("complete").foreachBatch(publish).option("checkpointLocation", checkpoint))
     out = table.read()
     if table.latest_version() is None:
         return spark.createDataFrame([(True, "Total", 0)], COUNTS_SCHEMA)
@@ -64,5 +65,5 @@ def frequent_items(stream: DataFrame, table_path: str, checkpoint: str, support:
     def publish(df: DataFrame, bid: int) -> None:
         table.publish(df.filter(F.col("support") >= support).select(F.col("word").alias("item"), "support"), bid)
 
-    _run(counts.writeStream.outputMode("complete").foreachBatch(publish).option("checkpointLocation", checkpoint))
+    run_to_end(counts.writeStream.outputMode("complete").foreachBatch(publish).option("checkpointLocation", checkpoint))
     return table.read()

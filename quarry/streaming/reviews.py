@@ -1,7 +1,8 @@
 """Incremental review jobs on a stream of loaded review versions.
 
-* ``upsert_reviews`` merges every micro-batch into the current-reviews table by review id, the
-  latest ``loaded_at`` winning, so a late-arriving older version never replaces a newer one.
+* ``upsert_reviews`` appends every micro-batch to the current-reviews table, which is settled by
+  review id on reading, the latest ``loaded_at`` winning, so a late-arriving older version never
+  replaces a newer one.
 * ``business_rating_stats`` and ``daily_review_counts`` keep, in the streaming state store, the
   current version of every review (one small record per review id).  When a newer version
   arrives the operator emits a retraction of the old version and the new version's values;
@@ -9,8 +10,8 @@
   per batch is proportional to the batch, not to the history.
 
 All three are exactly-once: Spark's checkpoint replays an unfinished batch with the same input
-and state, and every batch writes its own table version derived from the previous committed
-version (see ``VersionedTable``).
+and state, and every batch writes its own folder, changes or a table version derived from the
+previous committed one (see ``versioned.py``).
 """
 
 from __future__ import annotations
@@ -23,8 +24,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from quarry.operators.relational import dedupe_last
+from quarry.streaming.counts import run_to_end
 from quarry.streaming.sources import REVIEW_SCHEMA
-from quarry.streaming.versioned import VersionedTable
+from quarry.streaming.versioned import ChangeTable, VersionedTable
 
 # Rows whose load time exceeds the posting time by more than this are late.
 LATE_AFTER_HOURS = 72
@@ -92,19 +94,12 @@ def _fold(table: VersionedTable, deltas: DataFrame, batch_id: int) -> None:
 GROUP_TABLE_SCHEMA = "grp string, reviews long, rated long, stars_sum double"
 
 
-def _run(query) -> None:
-    q = query.trigger(availableNow=True).start()
-    q.awaitTermination()
-    if q.exception() is not None:
-        raise q.exception()
-
-
 def business_rating_stats(stream: DataFrame, table_path: str, checkpoint: str) -> DataFrame:
     """Run to the end of the available input; return ``business_id, reviews, rated, mean_stars``."""
     spark = stream.sparkSession
     table = VersionedTable(spark, table_path, GROUP_TABLE_SCHEMA)
     deltas = current_version_deltas(stream, F.col("business_id"))
-    _run(deltas.writeStream.foreachBatch(lambda df, bid: _fold(table, df, bid)).option("checkpointLocation", checkpoint))
+    run_to_end(deltas.writeStream.foreachBatch(lambda df, bid: _fold(table, df, bid)).option("checkpointLocation", checkpoint))
     return table.read().select(
         F.col("grp").alias("business_id"),
         "reviews",
@@ -128,33 +123,25 @@ def daily_review_counts(
     """
     spark = stream.sparkSession
     late = stream.filter(is_late(hours))
-    _run(
+    run_to_end(
         late.writeStream.foreachBatch(lambda df, bid: df.write.mode("overwrite").parquet(f"{late_path}/batch={bid}"))
         .option("checkpointLocation", f"{checkpoint}/late")
     )
     table = VersionedTable(spark, table_path, GROUP_TABLE_SCHEMA)
     on_time = stream.filter(~is_late(hours))
     deltas = current_version_deltas(on_time, F.to_date("posted_at").cast("string"))
-    _run(deltas.writeStream.foreachBatch(lambda df, bid: _fold(table, df, bid)).option("checkpointLocation", f"{checkpoint}/days"))
+    run_to_end(deltas.writeStream.foreachBatch(lambda df, bid: _fold(table, df, bid)).option("checkpointLocation", f"{checkpoint}/days"))
     return table.read().select(F.to_date("grp").alias("day"), "reviews", F.col("stars_sum").alias("stars_sum"))
 
 
-def merge_current(current: DataFrame, batch: DataFrame) -> DataFrame:
-    """Current table after merging ``batch``: per review id the row with the greatest ``loaded_at``."""
-    return dedupe_last(current.unionByName(batch), "review_id", "loaded_at").select(*current.columns)
+def upsert_reviews(stream: DataFrame, table_path: str, checkpoint: str, compact_every: int = 16) -> DataFrame:
+    """Add every micro-batch to the current-reviews table; return the final table.
 
-
-def upsert_reviews(stream: DataFrame, table_path: str, checkpoint: str) -> DataFrame:
-    """Merge every micro-batch into the current-reviews table; return the final table."""
-    spark = stream.sparkSession
+    A batch writes only its own rows; every ``compact_every`` batches they are merged into the table.
+    """
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in REVIEW_SCHEMA.fields)
-    table = VersionedTable(spark, table_path, schema)
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        current = table.read_before(batch_id)
-        table.publish(merge_current(current, batch.select(*current.columns)), batch_id)
-
-    _run(stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint))
+    table = ChangeTable(stream.sparkSession, table_path, schema, "review_id", "loaded_at", compact_every)
+    run_to_end(stream.writeStream.foreachBatch(table.append).option("checkpointLocation", checkpoint))
     return table.read()
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from quarry.sources.schemas import BASKET_LINE_SCHEMA, REVIEW_SCHEMA, SURVEY_SCHEMA
+from quarry.sources.schemas import BASKET_ARRIVAL_SCHEMA, BASKET_LINE_SCHEMA, REVIEW_SCHEMA, SURVEY_SCHEMA
 
 
 def parquet_stream(spark: SparkSession, folder: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
@@ -31,5 +31,9 @@ def basket_line_stream(spark: SparkSession, folder: str, files_per_batch: int =
     return parquet_stream(spark, folder, BASKET_LINE_SCHEMA, files_per_batch)
 
 
+def basket_arrival_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
+    return parquet_stream(spark, folder, BASKET_ARRIVAL_SCHEMA, files_per_batch)
+
+
 def survey_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
     return parquet_stream(spark, folder, SURVEY_SCHEMA, files_per_batch)

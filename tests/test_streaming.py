@@ -4,13 +4,16 @@ and a restart between batches."""
 from __future__ import annotations
 
 import uuid
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pytest
 
+from quarry.plans.reviews import current_reviews
 from quarry.session import checkpoint_root
+from quarry.sources.schemas import BASKET_ARRIVAL_SCHEMA
 from quarry.streaming import reviews as R
-from quarry.streaming.sources import REVIEW_SCHEMA, review_stream
+from quarry.streaming.baskets import assemble_baskets
+from quarry.streaming.sources import REVIEW_SCHEMA, basket_arrival_stream, review_stream
 
 
 def _review(rid, business, stars, posted, loaded, text="ok"):
@@ -61,6 +64,38 @@ def test_upsert_keeps_latest_version(spark, run_dir):
     assert got["r2"][0] is None and got["r3"][0] == 5.0 and got["r4"][0] == 3.0
 
 
+def test_upsert_goes_on_after_a_restart_and_merges_changes(spark, run_dir):
+    for last in (1, 2, 3):
+        _land(spark, f"{run_dir}/src", [(last - 1, BATCHES[last - 1])])
+        out = R.upsert_reviews(review_stream(spark, f"{run_dir}/src"), f"{run_dir}/table", f"{run_dir}/ckpt", compact_every=2)
+        every = spark.createDataFrame([r for b in BATCHES[:last] for r in b], REVIEW_SCHEMA)
+        assert sorted(out.collect()) == sorted(current_reviews(every).select(*out.columns).collect())
+    # The first two batches were merged, the third is only appended.
+    assert spark.read.parquet(f"{run_dir}/table/base/_commits").collect() == [(1,)]
+    assert spark.read.parquet(f"{run_dir}/table/changes/batch=2").count() == 2
+
+
+def test_baskets_are_published_once_when_their_wait_is_over(spark, run_dir):
+    def at(hours, micros=0):
+        return datetime(2024, 1, 1) + timedelta(hours=hours, microseconds=micros)
+
+    def land(batch, lines):
+        spark.createDataFrame(lines, BASKET_ARRIVAL_SCHEMA).coalesce(1).write.parquet(f"{run_dir}/src/batch={batch}")
+
+    def run():
+        stream = basket_arrival_stream(spark, f"{run_dir}/src")
+        return sorted(tuple(r) for r in assemble_baskets(stream, f"{run_dir}/table", f"{run_dir}/ckpt").collect())
+
+    # Made-up lines: a null word opens basket 2; basket 1 gets a word at its last moment and one just after.
+    land(0, [(1, "b", at(0)), (1, "a", at(1)), (1, "a", at(1)), (2, None, at(0)), (4, "", at(2)), (None, "q", at(2))])
+    land(1, [(2, "x", at(2)), (1, "C", at(24)), (1, "d", at(24, 1)), (3, "z", at(60))])
+    assert run() == [(1, ["C", "a", "b"], 3, at(0), 1), (2, ["x"], 1, at(0), 0), (3, ["z"], 1, at(60), 0)]
+    land(2, [(3, "y", at(61)), (1, "e", at(70)), (1, None, at(70))])
+    assert run() == [(1, ["C", "a", "b"], 3, at(0), 3), (2, ["x"], 1, at(0), 0), (3, ["y", "z"], 2, at(60), 0)]
+    assert sorted(r["basket_id"] for r in spark.read.parquet(f"{run_dir}/table/baskets").collect()) == [1, 2]
+    assert sorted(str(r["word"]) for r in spark.read.parquet(f"{run_dir}/table/late").collect()) == ["None", "d", "e"]
+
+
 def test_business_stats_count_edits_once_and_survive_restart(spark, run_dir):
     src = f"{run_dir}/src"
     _land(spark, src, enumerate(BATCHES[:2]))
