@@ -69,10 +69,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents that hold a passage like an item of the benchmark; null and empty texts hold none."""
+    """Drops documents that hold a passage like an item of the benchmark; null and empty texts hold none.
+
+    Items of under five words don't count, as clean documents hold them by chance.
+    """
     keyed, key = with_row_keys(docs)
     benchmark = read_table(spark, sf_dir, "benchmark", ("item_id", "text"))
-    return without(keyed, key, find_benchmark_passages(keyed, benchmark, id_column=key))
+    return without(keyed, key, find_benchmark_passages(keyed, benchmark, id_column=key).where("item_words >= 5"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

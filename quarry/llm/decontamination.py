@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 
 from quarry.sources.tables import read_table
 
-LEAST_WORDS = 5
 SIMILARITY = 0.8
 ITEMS_AT_ONCE = 20_000
 KNOWN_BITS = 22
@@ -164,6 +163,8 @@ class BenchmarkIndex:
         """
         found: dict[tuple[int, int], tuple[int, int]] = {}
         for text, k, begin in self.candidates(words, texts).tolist():
+            if found.get((text, k), (1, 0))[0] == 0:
+                continue
             item, allowed = self.words[k], self.allowed[k]
             low = max(begin - allowed, int(np.searchsorted(texts, text)))
             high = min(begin + len(item) + allowed, int(np.searchsorted(texts, text, "right")))
@@ -191,8 +192,8 @@ def find_benchmark_passages(
     changed, left out or added.  Returns ``doc_id``, ``item_id``, ``edits``, ``item_words`` and
     ``end_byte`` of the best passage, a row for each document row and item found in it.
 
-    Case and punctuation don't count.  Null and empty texts hold nothing.  Items of under five words
-    aren't searched for, as they occur by chance.  Equal items are each found.
+    Case and punctuation don't count.  Null and empty texts hold nothing.  Items of a few words may
+    well be found by chance; ``item_words`` tells them apart.  Equal items are each found.
     """
     spark = documents.sparkSession
     rows = documents.select(F.col(id_column).alias("doc_id"), F.lower(text_column).cast("binary").alias("text"))
@@ -227,7 +228,7 @@ def find_benchmark_passages(
 
     for item_id, text in items.toLocalIterator():
         words = word_codes(bytes(text or b""))[0]
-        if len(words) >= LEAST_WORDS:
+        if len(words):
             block.append((item_id, words))
         if len(block) == ITEMS_AT_ONCE:
             finish()

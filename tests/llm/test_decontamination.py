@@ -71,6 +71,15 @@ def test_every_passage_within_the_accepted_edits_is_found():
                 assert (0, k) in index.passages(text, np.zeros(len(text), dtype=int))
 
 
+def test_items_of_few_words_are_found_unchanged(spark):
+    documents = spark.createDataFrame(
+        [(1, "so: who wrote the Iliad? who wrote the iliad"), (2, "who wrote the odyssey"), (3, "iliad")], "doc_id long, text string"
+    )
+    benchmark = spark.createDataFrame([(1, "Who wrote the Iliad"), (2, "Iliad"), (3, "?")], "item_id long, text string")
+    found = {(r.doc_id, r.item_id): (r.edits, r.item_words, r.end_byte) for r in find_benchmark_passages(documents, benchmark).collect()}
+    assert found == {(1, 1): (0, 4, 23), (1, 2): (0, 1, 23), (3, 2): (0, 1, 5)}
+
+
 def test_scripts_without_spaces_are_split_into_characters(spark):
     text = "été 東京、𠀀ไทย x。y".encode()
     _, begins, ends = word_codes(text)
@@ -86,6 +95,6 @@ def test_odd_rows(spark, odd_documents, no_documents):
     items = [(1, "quick BROWN fox, jumps over the lazy dog"), (2, None), (3, "the"), (None, "saute par dessus le chien paresseux de"), (5, "word1 and1 word2 and2 word3 and3 word4")]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     found = sorted(((r.doc_id, r.item_id) for r in find_benchmark_passages(odd_documents, benchmark).collect()), key=str)
-    assert found == [(1, 1), (2, 1), (6, 5), (7, None), (7, None)]
+    assert found == [(1, 1), (1, 3), (2, 1), (2, 3), (6, 5), (7, None), (7, None)]
     assert find_benchmark_passages(no_documents, benchmark).collect() == []
     assert find_benchmark_passages(odd_documents, benchmark.limit(0)).collect() == []
