@@ -130,3 +130,4 @@ def test_layout_comparison_balances_rows(spark, sf001):
     for r in rows:
         totals[r["layout"]] = totals.get(r["layout"], 0) + r["rows"]
     assert totals["standard"] == totals["partition"] > 0
+    assert {r["partition_id"] for r in rows} == set(range(int(spark.conf.get("spark.sql.shuffle.partitions"))))
