@@ -16,10 +16,9 @@ and the prediction is mean(i) + num/den when i has a training mean, round(num, 9
 den > 0 (path ``neighbourhood``); otherwise u's mean (``user``), else mean(i) (``business``),
 else 3.0 (``default``); finally limited to 1..5.
 
-Only the weights that some test row needs are computed: co-raters are looked up per needed
-pair, probing the rarer business's raters against the other business's ratings.  All steps
-are joins, aggregations and a ranking window partitioned by test pair, in one lazy plan on the
-original string ids.
+Only the weights that some test row needs are given.  They are worked out in tiles of the ratings
+(``quarry.operators.rating_tiles``), where the first n businesses for a test pair are chosen as well;
+a ranking window partitioned by test pair then chooses among the tiles.
 """
 
 from __future__ import annotations
@@ -31,86 +30,27 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.scalars import clamp, squared_error
+from quarry.operators.rating_tiles import rating_tiles, tile_neighbors, tile_weights
 from quarry.operators.relational import filter_error_range
 from quarry.plans.ratings import TRAIN_TEST_SQL, error_bands, load_train_test, rating_means, rmse
 from quarry.session import materialize, scratch_path
 from quarry.sources.sinks import write_predictions
 
 
-def needed_pairs(train: DataFrame, test: DataFrame) -> DataFrame:
-    """Distinct ``(business_i, business_j)``: i a test business, j rated in training by its user."""
-    pairs = test.select("user_id", F.col("business_id").alias("business_i")).distinct()
-    rated = train.select("user_id", F.col("business_id").alias("business_j"))
-    return pairs.join(rated, "user_id").select("business_i", "business_j").distinct()
-
-
 def item_weights(train: DataFrame, test: DataFrame) -> DataFrame:
-    """``(business_i, business_j, co_raters, weight)`` for every needed pair.
+    """``(business_i, business_j, co_raters, weight)`` for every needed pair: i a test business, j rated
+    in training by its user."""
+    return tile_weights(rating_tiles(train, test))
 
-    Co-raters are found from the pairs, not from the users: each needed pair is expanded over
-    the raters of its rarer business and then matched to the other business's ratings on
-    ``(business, user)``.  The work is the sum over needed pairs of the smaller rater count, and
-    no user's ratings are crossed with each other, so a user with very many ratings costs no
-    more than the pairs that actually need them.
-    """
-    pairs = needed_pairs(train, test)
-    ratings = train.select("user_id", "business_id", "stars")
-    raters = ratings.groupBy("business_id").agg(F.count(F.lit(1)).alias("n"))
-    ni = raters.select(F.col("business_id").alias("business_i"), F.col("n").alias("n_i"))
-    nj = raters.select(F.col("business_id").alias("business_j"), F.col("n").alias("n_j"))
-    i_rarer = F.col("n_i") <= F.col("n_j")
-    oriented = pairs.join(ni, "business_i").join(nj, "business_j").select(
-        "business_i",
-        "business_j",
-        F.when(i_rarer, F.col("business_i")).otherwise(F.col("business_j")).alias("probe"),
-        F.when(i_rarer, F.col("business_j")).otherwise(F.col("business_i")).alias("other"),
-        i_rarer.alias("i_probe"),
-    )
-    probe = ratings.select(F.col("business_id").alias("probe"), "user_id", F.col("stars").alias("r_probe"))
-    other = ratings.select(F.col("business_id").alias("other"), "user_id", F.col("stars").alias("r_other"))
-    co = (
-        oriented.join(probe, "probe")
-        .join(other, ["other", "user_id"])
-        .select(
-            "business_i",
-            "business_j",
-            F.when(F.col("i_probe"), F.col("r_probe")).otherwise(F.col("r_other")).alias("r_i"),
-            F.when(F.col("i_probe"), F.col("r_other")).otherwise(F.col("r_probe")).alias("r_j"),
-        )
-    )
-    sums = co.groupBy("business_i", "business_j").agg(
-        F.count(F.lit(1)).alias("co_raters"),
-        F.sum(F.col("r_i") * F.col("r_j")).alias("s_ij"),
-        F.sum("r_i").alias("s_i"),
-        F.sum("r_j").alias("s_j"),
-    )
-    weight = F.when(
-        (F.col("s_i") > 0) & (F.col("s_j") > 0), F.col("s_ij") / (F.col("s_i") * F.col("s_j"))
-    ).otherwise(F.lit(0.0))
-    return pairs.join(sums, ["business_i", "business_j"], "left").select(
-        "business_i",
-        "business_j",
-        F.coalesce("co_raters", F.lit(0)).cast("bigint").alias("co_raters"),
-        F.coalesce(weight, F.lit(0.0)).alias("weight"),
-    )
 
+def item_neighbors(train: DataFrame, test: DataFrame, n: int = 90, order: str = "lowest") -> DataFrame:
+    """The neighbourhood of every distinct test pair whose user has training ratings.
 
-def item_neighbors(
-    train: DataFrame, test: DataFrame, n: int = 90, order: str = "lowest", weights: DataFrame | None = None
-) -> DataFrame:
-    """The neighbourhood of every distinct test pair whose user has training ratings."""
+    Each tile gives its first ``n`` businesses, and the neighbourhood is the first ``n`` of those.
+    """
     if order not in ("lowest", "highest"):
         raise ValueError("order must be 'lowest' or 'highest'")
-    weights = item_weights(train, test) if weights is None else weights
-    pairs = test.select("user_id", "business_id").distinct()
-    history = train.select("user_id", F.col("business_id").alias("neighbor_id"), F.col("stars").alias("user_stars"))
-    cands = pairs.join(history, "user_id").join(
-        weights.select(
-            F.col("business_i").alias("business_id"), F.col("business_j").alias("neighbor_id"), "weight"
-        ),
-        ["business_id", "neighbor_id"],
-        "left",
-    ).withColumn("weight", F.coalesce("weight", F.lit(0.0)))
+    cands = tile_neighbors(rating_tiles(train, test), n, order == "lowest")
     key = F.round("weight", 9)
     ordering = [key.asc() if order == "lowest" else key.desc(), F.col("neighbor_id").asc()]
     w = Window.partitionBy("user_id", "business_id").orderBy(*ordering)
@@ -136,15 +76,17 @@ def item_cf_predict(
     item_mean = rating_means(train, "business_id").select("business_id", F.col("mean_stars").alias("item_mean"))
     user_mean = rating_means(train, "user_id").select("user_id", F.col("mean_stars").alias("user_mean"))
     neighbors = item_neighbors(train, test, n, order) if neighbors is None else neighbors
-    nb = neighbors.join(item_mean, "business_id")
-    agg = nb.groupBy("user_id", "business_id").agg(
-        F.sum(F.col("weight") * (F.col("user_stars") - F.col("item_mean"))).alias("num"),
+    # mean(i) is the same for all of N, so it is taken off the sums: neighbours need not be dealt by business.
+    agg = neighbors.groupBy("user_id", "business_id").agg(
+        F.sum(F.col("weight") * F.col("user_stars")).alias("weighted_stars"),
+        F.sum("weight").alias("weights"),
         F.sum(F.abs("weight")).alias("den"),
     )
     rows = (
         test.join(agg, ["user_id", "business_id"], "left")
         .join(item_mean, "business_id", "left")
         .join(user_mean, "user_id", "left")
+        .withColumn("num", F.col("weighted_stars") - F.col("weights") * F.col("item_mean"))
     )
     use_nb = F.col("item_mean").isNotNull() & (F.round("num", 9) > 0) & (F.col("den") > 0)
     path = (
@@ -196,23 +138,29 @@ def with_abs_error(predictions: DataFrame) -> DataFrame:
 # --- jobs over a data folder ------------------------------------------------------------------
 
 
-def item_cf_neighbourhood_sweep(spark: SparkSession, data_dir: str, sizes: Sequence[int] = (5, 10, 30, 90, 270)) -> DataFrame:
+def written_train_test(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Training ratings and test rows, written once: the predictor reads them several times."""
     train, test = load_train_test(spark, data_dir)
-    return neighbourhood_sweep(materialize(train, "train"), materialize(test, "test"), sizes)
+    return materialize(train, "train"), materialize(test, "test")
+
+
+def item_cf_neighbourhood_sweep(spark: SparkSession, data_dir: str, sizes: Sequence[int] = (5, 10, 30, 90, 270)) -> DataFrame:
+    train, test = written_train_test(spark, data_dir)
+    return neighbourhood_sweep(train, test, sizes)
 
 
 def item_weights_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    train, test = load_train_test(spark, data_dir)
+    train, test = written_train_test(spark, data_dir)
     return item_weights(train, test)
 
 
 def item_neighbors_job(spark: SparkSession, data_dir: str, n: int = 90, order: str = "lowest") -> DataFrame:
-    train, test = load_train_test(spark, data_dir)
+    train, test = written_train_test(spark, data_dir)
     return item_neighbors(train, test, n, order)
 
 
 def item_cf_predictions(spark: SparkSession, data_dir: str, n: int = 90, order: str = "lowest") -> DataFrame:
-    train, test = load_train_test(spark, data_dir)
+    train, test = written_train_test(spark, data_dir)
     return item_cf_predict(train, test, n, order)
 
 

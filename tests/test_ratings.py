@@ -5,8 +5,10 @@ from __future__ import annotations
 import math
 import os
 
+import numpy as np
 import pytest
 
+from quarry.operators import rating_tiles
 from quarry.plans import item_cf, ratings, reviews
 from tests.conftest import duck, normalise
 
@@ -105,6 +107,30 @@ def test_small_neighbourhood_matches_sql(spark, sf001):
     assert normalise(got) == normalise(want)
 
 
+def test_weights_and_neighbourhoods_over_several_blocks_of_businesses(spark, sf001, monkeypatch):
+    monkeypatch.setattr(rating_tiles, "BLOCK_RATINGS", 300)
+    train, test = ratings.load_train_test(spark, sf001)
+    weights = [tuple(r) for r in item_cf.item_weights(train, test).collect()]
+    assert normalise(weights) == normalise(duck(sf001, item_cf.ITEM_WEIGHTS_SQL))
+    near = [tuple(r) for r in item_cf.item_neighbors(train, test, n=5).collect()]
+    assert normalise(near) == normalise(duck(sf001, item_cf.item_cf_sql(n=5) + "SELECT user_id, business_id, neighbor_id, rank, weight, user_stars FROM nb"))
+
+
+def test_only_ratings_are_dealt_to_tiles_and_no_co_raters(spark):
+    # 40 users who all rated the same 30 businesses: 36,000 co-ratings from 1,200 ratings.
+    train = spark.range(1200).selectExpr("concat('u', id % 40) user_id", "concat('b', id div 40) business_id", "1.0D + id % 5 stars")
+    tiles = rating_tiles.rating_tiles(train, train)
+    dealt = tiles.where("part <> 'asked'").selectExpr("sum(size(users)) n", "count(distinct row) + count(distinct column) blocks").first()
+    assert dealt["n"] <= 1200 * dealt["blocks"] * 2
+    assert item_cf.item_weights(train, train).where("co_raters = 40").count() == 900
+
+
+def test_weights_are_rounded_as_spark_rounds_them(spark):
+    values = [1 / 1024, 1 / 5120, 3 / 5120, 1 / 3, 0.0, 1.0, 7 / 10240, 0.1234567885, 0.1234567895]
+    rounded = [r[0] for r in spark.createDataFrame([(v,) for v in values], "v double").selectExpr("round(v, 9)").collect()]
+    assert [x / 1e9 for x in rating_tiles.rounded_billionths(np.array(values))] == rounded
+
+
 def test_quarantine_reasons(spark):
     # Made-up held-out lines, including a header line repeated inside the data.
     lines = spark.createDataFrame(
