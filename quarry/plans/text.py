@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from quarry.functions.text import space_tokens
 from quarry.operators.relational import hash_rank_key
 from quarry.plans.reviews import current_reviews
-from quarry.session import bucketed_table, cut_lineage, drop_table, materialize, scratch_path
+from quarry.session import bucketed_table, cut_lineage, drop_table, materialize, scratch_path, write_buckets
 from quarry.sources.sinks import write_cluster_report
 from quarry.sources.tables import read_reviews
 
@@ -37,6 +37,10 @@ DEFAULT_K = 5
 DEFAULT_SEED = 20181031
 DEFAULT_ITERATIONS = 10
 HASH_FEATURES = 1 << 20
+#: Documents whose terms are counted together in one task, about.
+BUCKET_DOCUMENTS = 25_000
+#: Terms of a table that is still sent to all tasks.
+SENT_TERMS = 1_000_000
 
 
 def tokenize(reviews: DataFrame) -> DataFrame:
@@ -70,6 +74,28 @@ def term_frequencies(docs: DataFrame) -> DataFrame:
     )
 
 
+def frequency_table(docs: DataFrame) -> DataFrame:
+    """``term_frequencies``, written once and laid out by document.
+
+    Whole texts are dealt by document before they are split into terms: they are much smaller than
+    their terms with a document id each, which are then counted, joined and summed per document where
+    they lie.
+    """
+    spark = docs.sparkSession
+    buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-docs.count() // BUCKET_DOCUMENTS))
+    tf, table = write_buckets(term_frequencies(docs.repartition(buckets, "doc_id")), "term-frequencies", "doc_id", buckets)
+    drop_table(spark, table)
+    return tf
+
+
+def sent_if_small(terms: DataFrame) -> DataFrame:
+    """``terms``, a written table with one row per term, to be sent to all tasks up to ``SENT_TERMS`` rows.
+
+    A join with it then leaves the other side where it lies; with more terms Spark chooses.
+    """
+    return F.broadcast(terms) if terms.count() <= SENT_TERMS else terms
+
+
 def hashed_term_frequencies(docs: DataFrame, num_features: int = HASH_FEATURES) -> DataFrame:
     """``doc_id, feature, tf`` with terms hashed into ``num_features`` buckets.
 
@@ -87,14 +113,14 @@ def hashed_term_frequencies(docs: DataFrame, num_features: int = HASH_FEATURES)
 def tf_idf(tf: DataFrame) -> DataFrame:
     """``doc_id, term, tf, idf, weight`` with ``idf = ln((N + 1) / (df + 1))``."""
     n_docs = tf.select("doc_id").distinct().count()
-    df_t = tf.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
+    df_t = sent_if_small(materialize(tf.groupBy("term").agg(F.count(F.lit(1)).alias("df")), "document-counts"))
     idf = F.log((F.lit(float(n_docs)) + 1.0) / (F.col("df") + 1.0))
     return tf.join(df_t, "term").select("doc_id", "term", "tf", idf.alias("idf"), (F.col("tf") * idf).alias("weight"))
 
 
 def document_vectors(docs: DataFrame, feature: str = "tfidf") -> DataFrame:
-    """Sparse vectors ``doc_id, term, weight`` for feature ``tfidf`` or ``counts``."""
-    tf = term_frequencies(docs)
+    """Sparse vectors ``doc_id, term, weight`` for feature ``tfidf`` or ``counts``, laid out by document."""
+    tf = frequency_table(docs)
     if feature == "tfidf":
         return tf_idf(tf).select("doc_id", "term", "weight")
     if feature == "counts":
@@ -126,10 +152,9 @@ def seed_centres(vectors: DataFrame, seeds: DataFrame) -> DataFrame:
 def distances_to_centres(vectors: DataFrame, centres: DataFrame, k: int) -> DataFrame:
     """``doc_id, distances``: squared distances of every document to the centres 0..k-1.
 
-    Spark sends the centres to all tasks only if their size, known from the files they were
-    written to, is below its limit; otherwise both sides are shuffled on the term, and adaptive
-    execution splits the frequent ones.  Where the vectors are laid out by document, the sums need
-    no shuffle.
+    The centres are sent to all tasks if they have at most ``SENT_TERMS`` terms; otherwise both sides
+    may be shuffled on the term, and adaptive execution splits the frequent ones.  Where the vectors
+    are laid out by document, the sums need no shuffle.
     """
     norms = dict.fromkeys(range(k), 0.0) | {
         r["cluster_id"]: r["norm"]
@@ -143,7 +168,7 @@ def distances_to_centres(vectors: DataFrame, centres: DataFrame, k: int) -> Data
         centre = F.coalesce(F.col(f"c{j}"), F.lit(0.0))
         return (F.col("weight") - centre) * (F.col("weight") - centre) - centre * centre
 
-    sums = vectors.join(materialize(by_term, "centres-by-term"), "term", "left").groupBy("doc_id")
+    sums = vectors.join(sent_if_small(materialize(by_term, "centres-by-term")), "term", "left").groupBy("doc_id")
     return sums.agg(*(F.sum(part(j)).alias(f"d{j}") for j in range(k))).select(
         "doc_id", F.array(*(F.greatest(F.col(f"d{j}") + F.lit(norms[j]), F.lit(0.0)) for j in range(k))).alias("distances")
     )
@@ -282,6 +307,7 @@ def lloyd(
     k: int = DEFAULT_K,
     max_iter: int = DEFAULT_ITERATIONS,
     state_dir: str | None = None,
+    laid_out: bool = False,
 ) -> tuple[DataFrame, DataFrame]:
     """Run ``max_iter`` updates and a final assignment.
 
@@ -293,11 +319,15 @@ def lloyd(
     After the first pass, only documents that may have changed cluster are compared with the
     centres, and only those that did move them.  When none did, further updates would change
     nothing and are left out.
+
+    The vectors are written once bucketed by document, so they are never shuffled again; ``laid_out``
+    says that they come from a table that is (``document_vectors``).
     """
-    # The vectors are written once bucketed by document, so they are never shuffled again.
     spark = vectors.sparkSession
     state_dir = state_dir or scratch_path(spark, "text-kmeans")
-    vectors, table = bucketed_table(vectors, "text-vectors", "doc_id")
+    if not laid_out:
+        vectors, table = bucketed_table(vectors, "text-vectors", "doc_id")
+        drop_table(spark, table)
     updates, centres = saved_centres(spark, state_dir, max_iter) or (0, save_centres(seed_centres(vectors, seeds), state_dir, 0))
     centres = centres.select("cluster_id", "term", "weight", F.lit(0.0).alias("total"))
     assignment, moved = None, [0.0] * k
@@ -315,7 +345,6 @@ def lloyd(
         moved = [distance.get(j, 0.0) for j in range(k)]
     centres = centres.select("cluster_id", "term", "weight").where("weight <> 0")
     final = materialize(nearest_centre(distances_to_centres(vectors, centres, k)), "assignment")
-    drop_table(spark, table)
     return final, centres
 
 
@@ -377,13 +406,13 @@ class TextClusters:
     @classmethod
     def fit(cls, docs: DataFrame, k: int = DEFAULT_K, max_iter: int = DEFAULT_ITERATIONS, seed: int = DEFAULT_SEED) -> TextClusters:
         """Clusters of ``docs`` by TF-IDF; with fewer than ``k`` documents each is a centre."""
-        weights = cut_lineage(tf_idf(term_frequencies(docs)))
+        weights = tf_idf(frequency_table(docs))
         seeds = seed_documents(docs, k, seed)
         k, n_docs = seeds.count(), docs.count()
         terms = weights.select("term", "idf").distinct()
         if not k:
             return cls(terms, seed_centres(weights, seeds), 0, 0)
-        _, centres = lloyd(weights.select("doc_id", "term", "weight"), seeds, k, max_iter)
+        _, centres = lloyd(weights.select("doc_id", "term", "weight"), seeds, k, max_iter, laid_out=True)
         return cls(terms, centres, n_docs, k)
 
     def save(self, path: str) -> None:
@@ -416,7 +445,7 @@ class TextClusters:
 
 
 def _docs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cut_lineage(dedupe_documents(tokenize(read_reviews(spark, data_dir, ("review_id", "text", "loaded_at")))))
+    return materialize(dedupe_documents(tokenize_reviews(spark, data_dir)), "documents")
 
 
 def tokenize_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -436,7 +465,7 @@ def hashed_term_frequencies_job(spark: SparkSession, data_dir: str, num_features
 
 
 def tf_idf_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tf_idf(term_frequencies(_docs(spark, data_dir)))
+    return tf_idf(frequency_table(_docs(spark, data_dir)))
 
 
 def seed_documents_job(spark: SparkSession, data_dir: str, k: int = DEFAULT_K, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -445,9 +474,9 @@ def seed_documents_job(spark: SparkSession, data_dir: str, k: int = DEFAULT_K, s
 
 def document_centroid_distances(spark: SparkSession, data_dir: str, k: int = DEFAULT_K, seed: int = DEFAULT_SEED) -> DataFrame:
     docs = _docs(spark, data_dir)
-    vectors = cut_lineage(document_vectors(docs, "tfidf"))
+    vectors = document_vectors(docs, "tfidf")
     seeds = seed_documents(docs, k, seed)
-    return centroid_distances(vectors, seed_centres(vectors, seeds), k)
+    return centroid_distances(vectors, materialize(seed_centres(vectors, seeds), "centres"), k)
 
 
 def assign_nearest_job(spark: SparkSession, data_dir: str, k: int = DEFAULT_K, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -456,8 +485,8 @@ def assign_nearest_job(spark: SparkSession, data_dir: str, k: int = DEFAULT_K, s
 
 def update_centroids_job(spark: SparkSession, data_dir: str, k: int = DEFAULT_K, seed: int = DEFAULT_SEED) -> DataFrame:
     docs = _docs(spark, data_dir)
-    vectors = cut_lineage(document_vectors(docs, "tfidf"))
-    centres = seed_centres(vectors, seed_documents(docs, k, seed))
+    vectors = document_vectors(docs, "tfidf")
+    centres = materialize(seed_centres(vectors, seed_documents(docs, k, seed)), "centres")
     assignment = assign_nearest(centroid_distances(vectors, centres, k))
     return update_centroids(vectors, assignment, centres)
 
@@ -474,7 +503,7 @@ def run_text_kmeans(
     """Documents and the final assignment of a seeded Lloyd run; see ``lloyd`` for ``state_dir``."""
     docs = _docs(spark, data_dir)
     vectors = document_vectors(docs, feature)
-    assignment, _ = lloyd(vectors, seed_documents(docs, k, seed), k, max_iter, state_dir)
+    assignment, _ = lloyd(vectors, seed_documents(docs, k, seed), k, max_iter, state_dir, laid_out=True)
     return docs, assignment
 
 
@@ -497,7 +526,7 @@ def text_kmeans_new_reviews(spark: SparkSession, data_dir: str, cutoff: str = "2
     try:
         model = TextClusters.load(spark, path)
     except AnalysisException:
-        TextClusters.fit(cut_lineage(dedupe_documents(tokenize(reviews.where(~later))))).save(path)
+        TextClusters.fit(materialize(dedupe_documents(tokenize(reviews.where(~later))), "documents")).save(path)
         model = TextClusters.load(spark, path)
     return model.assign(tokenize(reviews.where(later)))
 

@@ -108,3 +108,13 @@ def test_skipping_documents_changes_no_cluster(spark, sf001, monkeypatch):
         centres = cut_lineage(T.update_centroids(vectors, assignment, centres))
     want = T.assign_nearest(T.centroid_distances(vectors, centres, 4))
     assert normalise(got.collect()) == normalise(want.collect())
+
+
+def test_terms_are_weighed_and_summed_where_their_document_lies(spark):
+    # Texts made up for the test.
+    docs = spark.createDataFrame([(f"d{i}", ["all", f"t{i % 4}", f"t{i % 4}"]) for i in range(20)], "doc_id string, tokens array<string>")
+    vectors = T.document_vectors(docs)
+    centres = cut_lineage(T.seed_centres(vectors, T.seed_documents(docs, 2)))
+    for table in (vectors, T.distances_to_centres(vectors, centres, 2)):
+        assert table.count() == (40 if table is vectors else 20)
+        assert "hashpartitioning" not in table._jdf.queryExecution().executedPlan().toString()
