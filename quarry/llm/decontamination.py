@@ -14,7 +14,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import reduce
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pandas as pd
@@ -26,6 +26,8 @@ from quarry.sources.tables import read_table
 SIMILARITY = 0.8
 ITEMS_AT_ONCE = 20_000
 KNOWN_BITS = 22
+#: Bytes of texts whose words are looked up together, about.
+BYTES_AT_ONCE = 1 << 21
 
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _PLACE_FACTORS = np.array([pow(int(_FACTOR), i, 1 << 64) for i in range(256)], dtype=np.uint64)
@@ -177,6 +179,17 @@ class BenchmarkIndex:
         return found
 
 
+def in_parts(batch: pd.DataFrame, size: int = BYTES_AT_ONCE) -> Iterator[pd.DataFrame]:
+    """The rows of ``batch`` in order, some at a time: a part holds at most ``size`` bytes of ``text``, or one row."""
+    ends = np.cumsum([len(text) for text in batch["text"]])
+    begin = 0
+    while begin < len(batch):
+        before = ends[begin - 1] if begin else 0
+        end = max(begin + 1, int(np.searchsorted(ends, before + size, "right")))
+        yield batch.iloc[begin:end]
+        begin = end
+
+
 def find_benchmark_passages(
     documents: DataFrame,
     benchmark: DataFrame,
@@ -202,8 +215,8 @@ def find_benchmark_passages(
 
     def scan(index) -> DataFrame:
         def passages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for batch in batches:
-                ids, coded = batch["doc_id"].astype("Int64"), [word_codes(t or b"") for t in batch["text"]]
+            for batch in chain.from_iterable(map(in_parts, batches)):
+                ids, coded = batch["doc_id"].astype("Int64"), [word_codes(t) for t in batch["text"]]
                 words = np.concatenate([c[0] for c in coded])
                 sizes = [len(c[0]) for c in coded]
                 first = np.r_[0, np.cumsum(sizes)]

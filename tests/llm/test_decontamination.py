@@ -1,8 +1,9 @@
 import random
 
 import numpy as np
+import pandas as pd
 
-from quarry.llm.decontamination import BenchmarkIndex, edits_within, find_benchmark_passages, word_codes
+from quarry.llm.decontamination import BenchmarkIndex, edits_within, find_benchmark_passages, in_parts, word_codes
 
 
 def fewest_edits(item, words):
@@ -71,6 +72,13 @@ def test_every_passage_within_the_accepted_edits_is_found():
                 assert (0, k) in index.passages(text, np.zeros(len(text), dtype=int))
 
 
+def test_texts_are_looked_up_in_parts_of_bounded_size():
+    texts = [b"", b"12345", b"1234", b"1", b"12345678901234", b"", b"123"]
+    parts = list(in_parts(pd.DataFrame({"text": texts}), 10))
+    assert [part["text"].tolist() for part in parts] == [texts[:4], texts[4:5], texts[5:]]
+    assert list(in_parts(pd.DataFrame({"text": []}), 10)) == []
+
+
 def test_items_of_few_words_are_found_unchanged(spark):
     documents = spark.createDataFrame(
         [(1, "so: who wrote the Iliad? who wrote the iliad"), (2, "who wrote the odyssey"), (3, "iliad")], "doc_id long, text string"
