@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.text import space_tokens
+from quarry.operators.coded_texts import CodedTexts, code_texts
 from quarry.operators.relational import hash_rank_key
 from quarry.plans.reviews import current_reviews
 from quarry.session import bucketed_table, cut_lineage, drop_table, materialize, scratch_path, write_buckets
@@ -57,11 +58,11 @@ def dedupe_documents(tokens: DataFrame) -> DataFrame:
     """One document per distinct non-empty token sequence: ``doc_id, copies, tokens``.
 
     Grouping aggregates partially before the shuffle, so a text copied into many reviews costs
-    one row per partition.
+    one row per partition.  It sorts its rows: a hash before the tokens decides nearly all comparisons.
     """
     return (
         tokens.filter(F.col("n_tokens") > 0)
-        .groupBy("tokens")
+        .groupBy(F.xxhash64("tokens").alias("__hash"), "tokens")
         .agg(F.min("review_id").alias("doc_id"), F.count(F.lit(1)).alias("copies"))
         .select("doc_id", "copies", "tokens")
     )
@@ -174,11 +175,14 @@ def distances_to_centres(vectors: DataFrame, centres: DataFrame, k: int) -> Data
     )
 
 
+def each_distance(distances: DataFrame) -> DataFrame:
+    """``doc_id, cluster_id, sq_distance``: one row for each of the ``distances`` of a document."""
+    return distances.select("doc_id", F.posexplode("distances").alias("cluster_id", "sq_distance"))
+
+
 def centroid_distances(vectors: DataFrame, centres: DataFrame, k: int) -> DataFrame:
     """``doc_id, cluster_id, sq_distance`` for every document and every cluster 0..k-1."""
-    return distances_to_centres(vectors, centres, k).select(
-        "doc_id", F.posexplode("distances").alias("cluster_id", "sq_distance")
-    )
+    return each_distance(distances_to_centres(vectors, centres, k))
 
 
 def nearest_centre(distances: DataFrame) -> DataFrame:
@@ -348,6 +352,40 @@ def lloyd(
     return final, centres
 
 
+def seed_vectors(coded: CodedTexts, docs: DataFrame, seeds: DataFrame, feature: str = "tfidf") -> DataFrame:
+    """``seed_centres`` for coded texts, from the tokens of the seed documents alone."""
+    tf = term_frequencies(docs.join(F.broadcast(seeds), "doc_id", "left_semi")).join(coded.terms, "term")
+    idf = F.log(F.lit(coded.n_docs + 1.0) / (F.col("df") + 1.0)) if feature == "tfidf" else F.lit(1.0)
+    return seed_centres(tf.select("doc_id", "term", (F.col("tf") * idf).alias("weight")), seeds)
+
+
+def lloyd_coded(
+    coded: CodedTexts, centres: DataFrame, feature: str, k: int, max_iter: int = DEFAULT_ITERATIONS, state_dir: str | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """``lloyd`` for coded texts, from the first ``centres`` on: each update is one pass over the texts."""
+    spark = centres.sparkSession
+    state_dir = state_dir or scratch_path(spark, "text-kmeans")
+    updates, centres = saved_centres(spark, state_dir, max_iter) or (0, save_centres(centres, state_dir, 0))
+    for update in range(updates + 1, max_iter + 1):
+        centres = save_centres(coded.moved_centres(centres, k, feature), state_dir, update)
+    return materialize(nearest_centre(coded.distances(centres, k, feature)), "assignment"), centres
+
+
+def cluster_documents(
+    docs: DataFrame,
+    coded: CodedTexts | None,
+    seeds: DataFrame,
+    feature: str = "tfidf",
+    k: int = DEFAULT_K,
+    max_iter: int = DEFAULT_ITERATIONS,
+    state_dir: str | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """``lloyd`` over ``docs``, by their ``coded`` form unless they have too many terms for one."""
+    if coded is None:
+        return lloyd(document_vectors(docs, feature), seeds, k, max_iter, state_dir, laid_out=True)
+    return lloyd_coded(coded, seed_vectors(coded, docs, seeds, feature), feature, k, max_iter, state_dir)
+
+
 def cluster_top_terms(docs: DataFrame, assignment: DataFrame, n: int = 10) -> DataFrame:
     """``cluster_id, rank, term, occurrences``: each cluster's n most frequent non-empty tokens."""
     counts = (
@@ -406,13 +444,15 @@ class TextClusters:
     @classmethod
     def fit(cls, docs: DataFrame, k: int = DEFAULT_K, max_iter: int = DEFAULT_ITERATIONS, seed: int = DEFAULT_SEED) -> TextClusters:
         """Clusters of ``docs`` by TF-IDF; with fewer than ``k`` documents each is a centre."""
-        weights = tf_idf(frequency_table(docs))
-        seeds = seed_documents(docs, k, seed)
+        seeds, coded = seed_documents(docs, k, seed), code_texts(docs)
         k, n_docs = seeds.count(), docs.count()
-        terms = weights.select("term", "idf").distinct()
+        if coded is None:
+            terms = tf_idf(frequency_table(docs)).select("term", "idf").distinct()
+        else:
+            terms = coded.terms.select("term", F.log(F.lit(n_docs + 1.0) / (F.col("df") + 1.0)).alias("idf"))
         if not k:
-            return cls(terms, seed_centres(weights, seeds), 0, 0)
-        _, centres = lloyd(weights.select("doc_id", "term", "weight"), seeds, k, max_iter, laid_out=True)
+            return cls(terms, docs.sparkSession.createDataFrame([], "cluster_id int, term string, weight double"), 0, 0)
+        _, centres = cluster_documents(docs, coded, seeds, "tfidf", k, max_iter)
         return cls(terms, centres, n_docs, k)
 
     def save(self, path: str) -> None:
@@ -437,7 +477,7 @@ class TextClusters:
             return tokens.sparkSession.createDataFrame([], "review_id string, cluster_id int, sq_distance double")
         tf = term_frequencies(tokens.select(F.col("review_id").alias("doc_id"), "tokens"))
         idf = F.coalesce("idf", F.log(F.lit(self.n_docs + 1.0)))
-        vectors = tf.join(self.terms, "term", "left").select("doc_id", "term", (F.col("tf") * idf).alias("weight"))
+        vectors = tf.join(sent_if_small(self.terms), "term", "left").select("doc_id", "term", (F.col("tf") * idf).alias("weight"))
         return nearest_centre(distances_to_centres(vectors, self.centres, self.k)).withColumnRenamed("doc_id", "review_id")
 
 
@@ -472,21 +512,31 @@ def seed_documents_job(spark: SparkSession, data_dir: str, k: int = DEFAULT_K, s
     return seed_documents(_docs(spark, data_dir), k, seed)
 
 
-def document_centroid_distances(spark: SparkSession, data_dir: str, k: int = DEFAULT_K, seed: int = DEFAULT_SEED) -> DataFrame:
+def distances_to_seeds(spark: SparkSession, data_dir: str, k: int = DEFAULT_K, seed: int = DEFAULT_SEED) -> DataFrame:
+    """``doc_id, distances``: squared distances of every document to the seed documents."""
     docs = _docs(spark, data_dir)
+    seeds, coded = seed_documents(docs, k, seed), code_texts(docs)
+    if coded:
+        return coded.distances(seed_vectors(coded, docs, seeds), k)
     vectors = document_vectors(docs, "tfidf")
-    seeds = seed_documents(docs, k, seed)
-    return centroid_distances(vectors, materialize(seed_centres(vectors, seeds), "centres"), k)
+    return distances_to_centres(vectors, materialize(seed_centres(vectors, seeds), "centres"), k)
+
+
+def document_centroid_distances(spark: SparkSession, data_dir: str, k: int = DEFAULT_K, seed: int = DEFAULT_SEED) -> DataFrame:
+    return each_distance(distances_to_seeds(spark, data_dir, k, seed))
 
 
 def assign_nearest_job(spark: SparkSession, data_dir: str, k: int = DEFAULT_K, seed: int = DEFAULT_SEED) -> DataFrame:
-    return assign_nearest(document_centroid_distances(spark, data_dir, k, seed))
+    return nearest_centre(distances_to_seeds(spark, data_dir, k, seed))
 
 
 def update_centroids_job(spark: SparkSession, data_dir: str, k: int = DEFAULT_K, seed: int = DEFAULT_SEED) -> DataFrame:
     docs = _docs(spark, data_dir)
+    seeds, coded = seed_documents(docs, k, seed), code_texts(docs)
+    if coded:
+        return coded.moved_centres(materialize(seed_vectors(coded, docs, seeds), "centres"), k)
     vectors = document_vectors(docs, "tfidf")
-    centres = materialize(seed_centres(vectors, seed_documents(docs, k, seed)), "centres")
+    centres = materialize(seed_centres(vectors, seeds), "centres")
     assignment = assign_nearest(centroid_distances(vectors, centres, k))
     return update_centroids(vectors, assignment, centres)
 
@@ -502,8 +552,7 @@ def run_text_kmeans(
 ) -> tuple[DataFrame, DataFrame]:
     """Documents and the final assignment of a seeded Lloyd run; see ``lloyd`` for ``state_dir``."""
     docs = _docs(spark, data_dir)
-    vectors = document_vectors(docs, feature)
-    assignment, _ = lloyd(vectors, seed_documents(docs, k, seed), k, max_iter, state_dir, laid_out=True)
+    assignment, _ = cluster_documents(docs, code_texts(docs), seed_documents(docs, k, seed), feature, k, max_iter, state_dir)
     return docs, assignment
 
 
@@ -545,9 +594,10 @@ def text_kmeans_report(spark: SparkSession, data_dir: str, output_path: str | No
 
 
 def text_kmeans_counts_vs_tfidf(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> DataFrame:
-    out = None
+    docs, out = _docs(spark, data_dir), None
+    seeds, coded = seed_documents(docs, k), code_texts(docs)
     for feature in ("tfidf", "counts"):
-        _, assignment = run_text_kmeans(spark, data_dir, feature, k=k)
+        assignment, _ = cluster_documents(docs, coded, seeds, feature, k)
         summary = cluster_summary(assignment, k).select(F.lit(feature).alias("feature"), "*")
         out = summary if out is None else out.unionByName(summary)
     return out

@@ -118,3 +118,24 @@ def test_terms_are_weighed_and_summed_where_their_document_lies(spark):
     for table in (vectors, T.distances_to_centres(vectors, centres, 2)):
         assert table.count() == (40 if table is vectors else 20)
         assert "hashpartitioning" not in table._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("feature", ["tfidf", "counts"])
+def test_coded_texts_give_the_clusters_of_joined_terms_without_a_shuffle(spark, feature):
+    # Texts made up for the test; one cluster too many, so that one has no seed.
+    docs = [("d0", ["all"])] + [(f"d{i}", ["all", "", f"t{i % 4}", f"t{i % 4}", f"u{i % 7}"]) for i in range(1, 30)]
+    docs = spark.createDataFrame(docs, "doc_id string, tokens array<string>")
+    seeds, coded, state = T.seed_documents(docs, 3), T.code_texts(docs), scratch_path(spark, "stopped")
+    T.cluster_documents(docs, coded, seeds, feature, 4, 2, state)
+    got, centres = T.cluster_documents(docs, coded, seeds, feature, 4, 5, state)
+    want, expected = T.cluster_documents(docs, None, seeds, feature, 4, 5)
+    assert normalise(got.collect()) == normalise(want.collect())
+    assert normalise(centres.collect()) == normalise(expected.select(*centres.columns).collect())
+    plan = coded.distances(centres, 4, feature)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "Join" not in plan
+
+
+def test_texts_with_too_many_terms_are_not_coded(spark, monkeypatch):
+    docs = spark.createDataFrame([("d1", ["a", "b"]), ("d2", ["c"])], "doc_id string, tokens array<string>")
+    monkeypatch.setattr("quarry.operators.coded_texts.MAX_TERMS", 2)
+    assert T.code_texts(docs) is None
