@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -45,28 +46,28 @@ def version_deltas(key: tuple, batches: Iterator[pd.DataFrame], state: GroupStat
     Input rows carry ``grp`` (the group the review counts in), ``stars`` and ``version``.
     Output rows retract the previous version's group (``d_reviews = -1``) and add the new one.
     """
+    # Called once per review, so columns are read as plain lists and written as arrays: pandas takes far longer over rows.
     best = None
     for pdf in batches:
-        if pdf.empty:
-            continue
-        row = pdf.loc[pdf["version"].idxmax()]
-        if best is None or row["version"] > best["version"]:
-            best = row
+        for row in zip(*(pdf[c].tolist() for c in ("version", "grp", "stars")), strict=True):
+            if best is None or row[0] > best[0]:
+                best = row
     if best is None:
         return
     prev = state.get if state.exists else None
-    if prev is not None and int(best["version"]) <= int(prev[0]):
+    if prev is not None and best[0] <= int(prev[0]):
         return
     out = []
     if prev is not None:
         p_stars = prev[2]
         p_rated = p_stars is not None and not pd.isna(p_stars)
         out.append((prev[1], -1, -int(p_rated), -(float(p_stars) if p_rated else 0.0)))
-    stars = best["stars"]
+    version, group, stars = best
     rated = stars is not None and not pd.isna(stars)
-    out.append((best["grp"], 1, int(rated), float(stars) if rated else 0.0))
-    state.update((int(best["version"]), best["grp"], float(stars) if rated else None))
-    yield pd.DataFrame(out, columns=["grp", "d_reviews", "d_rated", "d_stars"])
+    out.append((group, 1, int(rated), float(stars) if rated else 0.0))
+    state.update((version, group, float(stars) if rated else None))
+    columns = zip(("grp", "d_reviews", "d_rated", "d_stars"), (object, "int64", "int64", "float64"), zip(*out, strict=True), strict=True)
+    yield pd.DataFrame({name: np.array(values, dtype=kind) for name, kind, values in columns}, copy=False)
 
 
 def current_version_deltas(rows: DataFrame, group: F.Column) -> DataFrame:
