@@ -16,6 +16,9 @@ then becomes the mean of its members (sums divided by the cluster size, so absen
 as zero) and an empty cluster keeps its centre.  Centres are written after every update, so the
 plan does not grow with the number of passes and a stopped run can go on from the last one.  After
 ``max_iter`` updates one more assignment gives the result.
+
+The jobs hold their documents as arrays of term codes (``quarry.operators.coded_texts``), which need no
+such join; they go by the long form only when there are too many terms for that.
 """
 
 from __future__ import annotations
